@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Statistic names accepted in surge specs.
+STAT_NAMES = ("mean", "min", "max", "median", "std", "var", "sum", "product", "skew", "kurtosis",
+              "first", "last", "count", "len", "n_unique")
+
+
 def _stat_table(order_col: str) -> dict[str, Callable[[Column], Column]]:
     order = F.col(order_col)
     return {
@@ -29,8 +34,6 @@ def _stat_table(order_col: str) -> dict[str, Callable[[Column], Column]]:
     }
 
 
-STAT_NAMES = tuple(_stat_table("bar_time"))
-
 
 def intraday_stat(name: str | Callable[[Column], Column], value: Column | str,
                   order_col: str = "bar_time") -> Column:

@@ -84,14 +84,18 @@ def executed_trades(spark, root):
 
 
 def scan_trades(spark, root):
-    return _trades(spark, root)
+    return _trades(spark, root).drop("tod")
 
 
 def scan_quotes(spark, root):
-    return read_quotes(spark, table_path(root, "order_msgs"))
+    return read_quotes(spark, table_path(root, "order_msgs")).drop("tod")
 
 
 def scan_snapshots(spark, root):
+    return read_snapshots(spark, table_path(root, "snap_ticks")).drop("tod")
+
+
+def _snapshots(spark, root):
     return read_snapshots(spark, table_path(root, "snap_ticks"))
 
 
@@ -155,14 +159,14 @@ def bar_rollup(spark, root):
 
 
 def snapshot_increments(spark, root):
-    snaps = scan_snapshots(spark, root)
+    snaps = _snapshots(spark, root)
     return B.snapshot_increments(snaps).select(
         "seq", "symbol", "date", "xts", "qty_incr", "turnover_incr", "intra_high", "intra_low"
     )
 
 
 def snapshot_bars(spark, root):
-    return B.snapshot_bars(scan_snapshots(spark, root), "5m")
+    return B.snapshot_bars(_snapshots(spark, root), "5m")
 
 
 def _bar_job(spark, root, build, name: str) -> DataFrame:
@@ -182,7 +186,7 @@ def trade_bar_job(spark, root):
 
 def snapshot_bar_job(spark, root):
     """Clean all snapshots and store 1-, 5- and 10-minute snapshot bars partitioned by freq and date."""
-    snaps = scan_snapshots(spark, root)
+    snaps = _snapshots(spark, root)
     out = _bar_job(spark, root, lambda f: B.snapshot_bars(snaps, f), "snapshot_bars")
     return out.select("freq", *B.SNAPSHOT_BAR_COLUMNS)
 
