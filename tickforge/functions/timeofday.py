@@ -49,8 +49,12 @@ def at_time_of_day(day: Column | str, micros: Column | int) -> Column:
 
 
 def ceil_to_multiple(micros: Column, step: int) -> Column:
-    """The smallest multiple of ``step`` that is >= ``micros`` (exact integer arithmetic)."""
-    return micros + F.pmod(-micros, F.lit(step))
+    """The smallest multiple of ``step`` that is >= ``micros``.
+
+    Exact for times of day: the quotient is below 2**40, so the double division
+    lands on an integer only when ``micros`` is a multiple of ``step``.
+    """
+    return F.ceil(micros / F.lit(step)) * F.lit(step)
 
 
 def floor_to_multiple(micros: Column, step: int) -> Column:

@@ -21,6 +21,23 @@ from .cleaning import executed_trades
 BAR_COLUMNS = ["symbol", "date", "bar_time", "open", "high", "low", "close", "vol", "amt",
                "vwap", "ret", "pcls", "trade_count"]
 SNAPSHOT_BAR_COLUMNS = BAR_COLUMNS[:-1]
+LABEL_TOD = "label_tod"
+
+
+def _bar_tod() -> Column:
+    """Aggregate keeping the bar end's time of day (constant within a bar)."""
+    return F.max(LABEL_TOD).alias("bar_tod")
+
+
+def bar_time_of_day(df: DataFrame, bar_col: str = "bar_time") -> Column:
+    """Time of day of a bar's end: the bars' own ``bar_tod`` column when present.
+
+    Bar builders emit ``bar_tod`` as an aggregate output, so filters on it stay
+    above the aggregation instead of being re-derived inside the tick stage.
+    """
+    if bar_col == "bar_time" and "bar_tod" in df.columns:
+        return F.col("bar_tod")
+    return time_of_day(bar_col)
 
 
 def tick_order(time_col: str = "xts", seq_col: str = "seq") -> Column:
@@ -67,7 +84,7 @@ def bar_label(df: DataFrame, freq="5m", time_col: str = "xts", out_col: str = "b
 def grid_filter(df: DataFrame, freq="5m", bar_col: str = "bar_time") -> DataFrame:
     """Keep rows whose label is one of the frequency's slots (so 13:00 is dropped)."""
     f = parse_frequency(freq)
-    return df.where(on_grid(time_of_day(bar_col), f))
+    return df.where(on_grid(bar_time_of_day(df, bar_col), f))
 
 
 def labelled_on_grid(ticks: DataFrame, freq, time_col: str = "xts", out_col: str = "bar_time") -> DataFrame:
@@ -81,7 +98,7 @@ def labelled_on_grid(ticks: DataFrame, freq, time_col: str = "xts", out_col: str
     lt = "__label_tod"
     label = ceil_to_multiple(_tick_time_of_day(ticks, time_col), f.micros)
     out = ticks.withColumn(lt, label).where(on_grid(F.col(lt), f))
-    return out.withColumn(out_col, at_time_of_day(F.col(time_col), F.col(lt))).drop(lt)
+    return out.withColumn(out_col, at_time_of_day(F.col(time_col), F.col(lt))).withColumnRenamed(lt, LABEL_TOD)
 
 
 def with_vwap(bars: DataFrame) -> DataFrame:
@@ -115,7 +132,8 @@ def custom_bars(ticks: DataFrame, aggs: Sequence[Column], freq="1m", time_col: s
         labelled = labelled_on_grid(ticks, freq, time_col)
     else:
         labelled = bar_label(ticks, freq, time_col)
-    return labelled.groupBy(*by, "bar_time").agg(*aggs)
+        labelled = labelled.withColumn(LABEL_TOD, time_of_day("bar_time"))
+    return labelled.groupBy(*by, "bar_time").agg(*aggs, _bar_tod())
 
 
 def trade_bars(ticks: DataFrame, freq="5m", by: Sequence[str] = ("symbol", "date"),
@@ -135,12 +153,13 @@ def trade_bars(ticks: DataFrame, freq="5m", by: Sequence[str] = ("symbol", "date
         F.sum("qty").alias("vol"),
         F.sum("amt").alias("amt"),
         F.count(F.lit(1)).alias("trade_count"),
+        _bar_tod(),
     )
     bars = with_vwap(bars)
     if with_returns:
         keys = [c for c in by if c != "date"] or ["symbol"]
         bars = prev_close_return(bars, keys)
-        return bars.select(*by, *[c for c in BAR_COLUMNS if c not in by])
+        return bars.select(*by, *[c for c in BAR_COLUMNS if c not in by], "bar_tod")
     return bars
 
 
@@ -153,8 +172,10 @@ def bar_rollup(bars: DataFrame, freq="5m") -> DataFrame:
     directly from the ticks, because every coarse boundary is a fine boundary.
     """
     f = parse_frequency(freq)
+    coarse_tod = ceil_to_multiple(bar_time_of_day(bars), f.micros)
     rolled = (
-        bars.withColumn("coarse_time", bar_label_column("bar_time", f))
+        bars.withColumn(LABEL_TOD, coarse_tod)
+        .withColumn("coarse_time", at_time_of_day(F.col("bar_time"), F.col(LABEL_TOD)))
         .groupBy("symbol", "date", "coarse_time")
         .agg(
             F.min_by("open", "bar_time").alias("open"),
@@ -164,18 +185,19 @@ def bar_rollup(bars: DataFrame, freq="5m") -> DataFrame:
             F.sum("vol").alias("vol"),
             F.sum("amt").alias("amt"),
             F.sum("trade_count").alias("trade_count"),
+            _bar_tod(),
         )
         .withColumnRenamed("coarse_time", "bar_time")
     )
-    rolled =prev_close_return(with_vwap(rolled))
-    return rolled.select(*BAR_COLUMNS)
+    rolled = prev_close_return(with_vwap(rolled))
+    return rolled.select(*BAR_COLUMNS, "bar_tod")
 
 
 def session_slice(bars: DataFrame, name: str = "all_day", freq: Frequency | str | None = None,
                   bar_col: str = "bar_time") -> DataFrame:
     """Keep bars whose end lies in a named inclusive slice (and on the grid when freq is given)."""
     lo, hi = slice_bounds(name)
-    tod = time_of_day(bar_col)
+    tod = bar_time_of_day(bars, bar_col)
     df = bars.where(tod.between(lo, hi))
     if freq is not None:
         df = grid_filter(df, freq, bar_col)
@@ -184,7 +206,8 @@ def session_slice(bars: DataFrame, name: str = "all_day", freq: Frequency | str
 
 def relabel_m10(df: DataFrame, bar_col: str = "bar_time", out_col: str = "m10_time") -> DataFrame:
     """Map an on-grid 1/5/10-minute label to the first 10-minute slot at or after it."""
-    return df.withColumn(out_col, bar_label_column(bar_col, "10m"))
+    m10 = ceil_to_multiple(bar_time_of_day(df, bar_col), parse_frequency("10m").micros)
+    return df.withColumn(out_col, at_time_of_day(F.col(bar_col), m10))
 
 
 def snapshot_increments(snaps: DataFrame, reset_daily: bool = True) -> DataFrame:
@@ -234,6 +257,7 @@ def snapshot_bars(snaps: DataFrame, freq="5m", reset_daily: bool = True) -> Data
         F.max_by("last", order).alias("close"),
         F.min_by("last", order).alias("first_last"),
         F.min_by("pcls", order).alias("first_pcls"),
+        _bar_tod(),
     )
     w = Window.partitionBy("symbol", "date").orderBy("bar_time")
     is_first = F.lag("bar_time").over(w).isNull()
@@ -243,7 +267,7 @@ def snapshot_bars(snaps: DataFrame, freq="5m", reset_daily: bool = True) -> Data
         .withColumn("pcls", F.when(is_first, F.col("first_pcls")).otherwise(prev_close))
         .withColumn("ret", F.when(F.col("pcls") > 0, F.try_divide(F.col("close"), F.col("pcls")) - 1))
     )
-    return with_vwap(bars).select(*SNAPSHOT_BAR_COLUMNS)
+    return with_vwap(bars).select(*SNAPSHOT_BAR_COLUMNS, "bar_tod")
 
 
 def bar_return(bars: DataFrame) -> DataFrame:

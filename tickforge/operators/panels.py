@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.grid import on_grid, slot_of
-from ..functions.timeofday import time_of_day
 from ..market import ALL_GRIDS, Frequency, parse_frequency
+from .bars import bar_time_of_day
 
 M10 = parse_frequency("10m")
 
@@ -29,8 +29,8 @@ def panel_pack(values: DataFrame, value_col: str = "value", freq: Frequency | st
     built without collecting lists.
     """
     f = parse_frequency(freq)
-    slot = slot_of(time_of_day("bar_time"), f)
-    tagged = values.where(on_grid(time_of_day("bar_time"), f)).withColumn("slot", slot)
+    tod = bar_time_of_day(values)
+    tagged = values.where(on_grid(tod, f)).withColumn("slot", slot_of(tod, f))
     cells = [F.max(F.when(F.col("slot") == i, F.col(value_col))) for i in range(f.bars_per_day)]
     return tagged.groupBy("symbol", "date").agg(F.array(*cells).cast("array<double>").alias("vals"))
 
@@ -73,7 +73,7 @@ def infer_frequency(panels: DataFrame, name_col: str = "panel") -> DataFrame:
     Distinct times of day per panel are compared with each grid by counting: the
     panel matches when all its times are slots of the grid and it has every slot.
     """
-    tods = panels.select(name_col, time_of_day("bar_time").alias("tod")).distinct()
+    tods = panels.select(name_col, bar_time_of_day(panels).alias("tod")).distinct()
     counts = [F.count(F.lit(1)).alias("n")]
     for g in ALL_GRIDS:
         counts.append(F.count_if(on_grid(F.col("tod"), g)).alias(f"on_{g.name}"))

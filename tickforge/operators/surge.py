@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.stats import intraday_stat
 from ..functions.timeofday import at_time_of_day, time_of_day
 from ..market import DAILY_TIME
-from .bars import bar_return, relabel_m10, session_slice
+from .bars import bar_return, bar_time_of_day, relabel_m10, session_slice
 
 FACTOR_COLUMNS = ["symbol", "date", "bar_time", "factor_value", "factor_name"]
 
@@ -66,7 +66,7 @@ def same_time_baseline(bars: DataFrame, lookback_days: int = 20, days: DataFrame
         .rangeBetween(-lookback_days, -1)
     )
     return (
-        with_idx.withColumn("tod", time_of_day("bar_time"))
+        with_idx.withColumn("tod", bar_time_of_day(with_idx))
         .withColumn("vol_mean_baseline", F.avg("vol").over(w))
         .withColumn("vol_std_baseline", F.stddev_samp("vol").over(w))
         .drop("tod")

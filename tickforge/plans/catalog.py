@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timeofday import at_time_of_day
+from ..functions.timeofday import at_time_of_day, time_of_day
 from ..market import DAILY_TIME, SLICES
 from ..operators import bars as B
 from ..operators import cancels as C
@@ -118,11 +118,11 @@ def bar_label(spark, root):
 
 
 def grid_filter(spark, root):
-    return B.grid_filter(bar_label(spark, root), "5m")
+    return B.labelled_on_grid(_trades(spark, root), "5m").select("seq", "symbol", "date", "xts", "bar_time")
 
 
 def trade_bars(spark, root):
-    return _bars(spark, root, "5m")
+    return _bars(spark, root, "5m").select(*B.BAR_COLUMNS)
 
 
 def custom_bars(spark, root):
@@ -134,7 +134,7 @@ def custom_bars(spark, root):
         B.first_by_time("px").alias("first_px"),
         B.last_by_time("px").alias("last_px"),
     ]
-    return B.custom_bars(_trades(spark, root), aggs, "1m")
+    return B.custom_bars(_trades(spark, root), aggs, "1m").drop("bar_tod")
 
 
 def prev_close_return(spark, root):
@@ -143,8 +143,9 @@ def prev_close_return(spark, root):
 
 
 def session_slice(spark, root):
-    bars = _bars(spark, root, "5m").select("symbol", "bar_time", "vol", "close")
-    parts = [B.session_slice(bars, name).select(F.lit(name).alias("slice"), "*") for name in SLICES]
+    bars = _bars(spark, root, "5m").select("symbol", "bar_time", "bar_tod", "vol", "close")
+    parts = [B.session_slice(bars, name).select(F.lit(name).alias("slice"), "symbol", "bar_time", "vol", "close")
+             for name in SLICES]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -154,7 +155,8 @@ def relabel_m10(spark, root):
 
 def bar_rollup(spark, root):
     m1 = _bars(spark, root, "1m")
-    parts = [B.bar_rollup(m1, f).select(F.lit(name).alias("freq"), "*") for name, f in (("M5", "5m"), ("M10", "10m"))]
+    parts = [B.bar_rollup(m1, f).select(F.lit(name).alias("freq"), *B.BAR_COLUMNS)
+             for name, f in (("M5", "5m"), ("M10", "10m"))]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -166,7 +168,7 @@ def snapshot_increments(spark, root):
 
 
 def snapshot_bars(spark, root):
-    return B.snapshot_bars(_snapshots(spark, root), "5m")
+    return B.snapshot_bars(_snapshots(spark, root), "5m").select(*B.SNAPSHOT_BAR_COLUMNS)
 
 
 def _bar_job(spark, root, build, name: str) -> DataFrame:
@@ -475,7 +477,7 @@ def adjustment_daily_job(spark, root):
 # ---------------------------------------------------------------- panels and stores
 
 def _close_m10(spark, root) -> DataFrame:
-    return _bars(spark, root, "10m").select("symbol", "date", "bar_time", F.col("close").alias("value"))
+    return _bars(spark, root, "10m").select("symbol", "date", "bar_time", "bar_tod", F.col("close").alias("value"))
 
 
 def panel_align(spark, root):
@@ -498,10 +500,10 @@ def merge_panels(spark, root):
 
 def infer_frequency(spark, root):
     bars = FX.bars_by_frequency(_trades(spark, root), {"m1", "m5", "m10"})
-    panels = [bars[t].select(F.lit(t.upper()).alias("panel"), "bar_time") for t in ("m1", "m5", "m10")]
+    panels = [bars[t].select(F.lit(t.upper()).alias("panel"), "bar_time", "bar_tod") for t in ("m1", "m5", "m10")]
     flags = S.surge_flag_eod(bars["m5"], THRESHOLD)
     eod = S.surge_ret_eod(flags, "mean", SURGE_RET_EOD_NAME)
-    panels.append(eod.select(F.col("factor_name").alias("panel"), "bar_time"))
+    panels.append(eod.select(F.col("factor_name").alias("panel"), "bar_time", time_of_day("bar_time").alias("bar_tod")))
     return P.infer_frequency(reduce(DataFrame.unionByName, panels))
 
 
@@ -521,7 +523,8 @@ def panel_write(values: DataFrame, store: str, name: str, start=None, end=None,
     if end is not None:
         panel = panel.where(F.col("date") <= F.lit(end))
     if freq is None:
-        found = P.infer_frequency(panel.select(F.lit(name).alias("panel"), "bar_time")).first()
+        cols = ["bar_time", "bar_tod"] if "bar_tod" in panel.columns else ["bar_time"]
+        found = P.infer_frequency(panel.select(F.lit(name).alias("panel"), *cols)).first()
         if found is None or found.grid is None:
             raise FrequencyMismatch(f"panel {name!r} matches no trading grid")
         freq = found.grid
@@ -558,7 +561,7 @@ def panel_write_many(spark, root, prefix: str = "px"):
     bars = materialize(_bars(spark, root, "10m"))
     store = new_location(spark, "panels")
     for i, field in enumerate(["open", "high", "low", "close"]):
-        values = bars.select("symbol", "date", "bar_time", F.col(field).alias("value"))
+        values = bars.select("symbol", "date", "bar_time", "bar_tod", F.col(field).alias("value"))
         if not values.take(1):
             continue
         panel_write(values, store, f"{prefix}_{i}")
