@@ -155,9 +155,17 @@ def factor_write_routed(factors: DataFrame, store: str, prefix: str | None = Non
     write_partitioned(routed, store, FACTOR_PARTITIONS, sort_cols=["symbol", "bar_time"])
 
 
-def read_factor_store(spark: SparkSession, store: str) -> DataFrame:
-    """Stored factor rows with their routing columns."""
-    return read_store(spark, store).select(*FACTOR_COLUMNS, "freq", "category")
+def read_factor_store(spark: SparkSession, store: str, committed_only: bool = False) -> DataFrame:
+    """Stored factor rows with their routing columns.
+
+    With ``committed_only`` only dates recorded in the manifest are returned, so rows
+    of a date whose batch stopped part-way stay invisible until it is rewritten.
+    """
+    rows = read_store(spark, store).select(*FACTOR_COLUMNS, "freq", "category")
+    if committed_only:
+        done = spark.createDataFrame([(d,) for d in sorted(completed_dates(spark, store))], "date date")
+        rows = rows.join(F.broadcast(done), "date", "left_semi").select(*FACTOR_COLUMNS, "freq", "category")
+    return rows
 
 
 def factor_batch(ticks: DataFrame, specs: DataFrame, settlement_dates: list | None = None) -> DataFrame:
