@@ -1,0 +1 @@
+"""Incremental, resumable jobs over tick streams (Structured Streaming, foreachBatch)."""
