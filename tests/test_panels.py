@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tickforge.market import ALL_GRIDS
 from tickforge.operators import panels as P
 from tickforge.plans import catalog
 
@@ -18,10 +20,42 @@ def test_pack_then_unpack_round_trip(spark):
                      closes.select("symbol", "bar_time", "value").collect(), "round trip")
 
 
-def test_infer_frequency_names_grids(spark):
-    got = {r.panel: r.grid for r in catalog.infer_frequency(spark, data_dir("sf0.01")).collect()}
-    assert got["M1"] == "M1" and got["M5"] == "M5" and got["M10"] == "M10"
+def _grid_by_brute_force(times_of_day: set[int]):
+    for g in ALL_GRIDS:
+        if times_of_day == set(g.slot_times()):
+            return g.name
+    return None
+
+
+def test_infer_frequency_matches_brute_force(spark):
+    panels = catalog.infer_frequency(spark, data_dir("sf0.01"))
+    got = {r.panel: r.grid for r in panels.collect()}
+    assert set(got) == {"M1", "M5", "M10", "surge_ret_m5_eod_allday_t1.0_mean"}
     assert got["surge_ret_m5_eod_allday_t1.0_mean"] == "DAILY"
+    root = data_dir("sf0.01")
+    bars = catalog.trade_bar_job(spark, root)
+    for name in ("M1", "M5", "M10"):
+        rows = bars.where(F.col("freq") == name).select("bar_time").distinct().collect()
+        tods = {(r.bar_time.hour * 3600 + r.bar_time.minute * 60 + r.bar_time.second) * 1_000_000 for r in rows}
+        assert got[name] == _grid_by_brute_force(tods), name
+
+
+def test_infer_frequency_names_full_grids(spark):
+    rows = []
+    for g in ALL_GRIDS:
+        for tod in g.slot_times():
+            rows.append((g.name, tod // 1_000_000))
+            rows.append((g.name + "_gap", tod // 1_000_000))
+    df = spark.createDataFrame(rows, "panel string, s long")
+    # a gap panel lacks its grid's first slot, so it matches no grid
+    df = df.withColumn("first_s", F.min("s").over(Window.partitionBy("panel")))
+    df = df.where(~(F.col("panel").endswith("_gap") & (F.col("s") == F.col("first_s"))))
+    df = df.select("panel", (F.lit("2024-03-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("s"))).alias("bar_time"))
+    got = {r.panel: r.grid for r in P.infer_frequency(df).collect()}
+    for g in ALL_GRIDS:
+        assert got[g.name] == g.name
+        if g.minutes is not None:
+            assert got[g.name + "_gap"] is None
 
 
 def test_infer_frequency_rejects_partial_grids(spark):

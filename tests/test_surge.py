@@ -69,7 +69,8 @@ def test_statistics_edge_rules(spark):
         intraday_stat("len", "x").alias("len"), intraday_stat("first", "x").alias("first"),
         intraday_stat("last", "x").alias("last")).collect()}
     assert (out["a"].sum, out["a"].product, out["a"].n_unique) == (0.0, 1.0, 1.0)
-    assert (out["b"].n_unique, out["b"].count, out["b"].len, out["b"].first, out["b"].last) == (2.0, 2.0, 3.0, 2.0, 2.0)
+    b = out["b"]
+    assert (b["n_unique"], b["count"], b["len"], b["first"], b["last"]) == (2.0, 2.0, 3.0, 2.0, 2.0)
     with pytest.raises(ValueError):
         intraday_stat("mode", "x")
 

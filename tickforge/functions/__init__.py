@@ -1,23 +1,7 @@
-"""Column-level building blocks: time of day, slot grids, symbols and statistics."""
+"""Column-level building blocks: time of day (``timeofday``), slot grids (``grid``),
+exchange symbols (``symbols``) and named intraday statistics (``stats``).
 
-from .grid import in_sessions, on_grid, slot_of, time_of_slot
-from .stats import STAT_NAMES, intraday_stat
-from .symbols import padded_code, suffixed_symbol
-from .timeofday import at_time_of_day, ceil_to_multiple, floor_to_multiple, hms, midnight, time_of_day
-
-__all__ = [
-    "STAT_NAMES",
-    "at_time_of_day",
-    "ceil_to_multiple",
-    "floor_to_multiple",
-    "hms",
-    "in_sessions",
-    "intraday_stat",
-    "midnight",
-    "on_grid",
-    "padded_code",
-    "slot_of",
-    "suffixed_symbol",
-    "time_of_day",
-    "time_of_slot",
-]
+The package imports none of its modules eagerly, so :mod:`tickforge.market` can use
+:mod:`tickforge.functions.timeofday` while :mod:`tickforge.functions.grid` uses the
+market constants.
+"""
