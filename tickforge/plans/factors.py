@@ -39,14 +39,19 @@ FACTOR_PARTITIONS = ["freq", "category", "factor_name", "date"]
 
 
 def bars_by_frequency(ticks: DataFrame, freqs: set[str], persist: bool = True) -> dict[str, DataFrame]:
-    """Trade bars per frequency tag (m1, m5, m10), rolled up from one set of 1-minute bars."""
+    """Trade bars per frequency tag (m1, m5, m10), rolled up from one set of 1-minute bars.
+
+    With ``persist`` every frequency is checkpointed once, so the many specs that
+    share a frequency read its bars instead of each repeating the roll-up.
+    """
     m1 = trade_bars(ticks, "1m")
     if persist:
         m1 = materialize(m1)
     out = {"m1": m1}
     for tag, freq in (("m5", "5m"), ("m10", "10m")):
         if tag in freqs:
-            out[tag] = bar_rollup(m1, freq)
+            rolled = bar_rollup(m1, freq)
+            out[tag] = materialize(rolled) if persist else rolled
     return out
 
 
