@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -91,3 +92,26 @@ def test_store_read_prunes_partitions(spark):
     plan = catalog.panel_read(spark, store, "close_m10", catalog.read_table(spark, root, "trade_days"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in text and "close_m10" in text
+
+
+def test_panel_pivot_matches_pandas_pivot(spark):
+    root = data_dir("sf0.001")
+    closes = catalog._close_m10(spark, root).select("symbol", "bar_time", "value")
+    wide = catalog.panel_pivot(spark, root)
+    expected = closes.toPandas().pivot(index="bar_time", columns="symbol", values="value").sort_index()
+    got = wide.toPandas().set_index("bar_time")
+    assert list(got.columns) == sorted(expected.columns)
+    assert list(got.index) == list(expected.index)
+    for sym in got.columns:
+        assert got[sym].fillna(-9.0).tolist() == expected[sym].fillna(-9.0).tolist(), sym
+
+
+def test_panel_pivot_keeps_only_listed_symbols_and_rejects_duplicates(spark):
+    df = spark.createDataFrame([("a.SH", 1, 1.0), ("b.SZ", 1, 2.0), ("c.SZ", 2, 3.0)],
+                               "symbol string, bar_time int, value double")
+    wide = P.panel_pivot(df, ["b.SZ", "a.SH"])
+    assert wide.columns == ["bar_time", "a.SH", "b.SZ"]
+    assert [tuple(r) for r in wide.collect()] == [(1, 1.0, 2.0)]
+    dup = df.unionByName(spark.createDataFrame([("a.SH", 1, 9.0)], df.schema))
+    with pytest.raises(Exception, match="duplicate panel cell"):
+        P.panel_pivot(dup, ["a.SH"]).collect()

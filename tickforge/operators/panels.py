@@ -67,6 +67,35 @@ def merge_panels(panel: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
+class DuplicateCell(ValueError):
+    """A long panel has two rows for one (time, symbol) cell."""
+
+
+def panel_pivot(panel: DataFrame, symbols: list[str], value_col: str = "value",
+                index_col: str = "bar_time") -> DataFrame:
+    """Export a long panel as one row per time and one column per listed symbol.
+
+    Only the explicit, sorted ``symbols`` become columns (Spark never scans for
+    the distinct values), rows are ordered by time, and a cell with two source
+    rows fails the job instead of silently keeping one of them. Symbols carry a
+    dot, so callers address the columns with backticks.
+    """
+    wanted = sorted(set(symbols))
+    cells = (
+        panel.where(F.col("symbol").isin(wanted))
+        .groupBy(index_col, "symbol")
+        .agg(F.count(F.lit(1)).alias("n"), F.first(value_col).alias("value"))
+    )
+    checked = cells.select(
+        index_col, "symbol",
+        F.when(F.col("n") > 1, F.raise_error(F.concat(
+            F.lit("duplicate panel cell: "), F.col("symbol"), F.lit(" at "), F.col(index_col).cast("string"),
+        ))).otherwise(F.col("value")).alias("value"),
+    )
+    wide = checked.groupBy(index_col).pivot("symbol", wanted).agg(F.first("value"))
+    return wide.select(index_col, *[F.col(f"`{s}`") for s in wanted]).orderBy(index_col)
+
+
 def infer_frequency(panels: DataFrame, name_col: str = "panel") -> DataFrame:
     """Name the grid (M1, M5, M10, DAILY) whose slot set equals each panel's times of day, else null.
 

@@ -494,6 +494,13 @@ def panel_unpack(spark, root):
     return P.panel_unpack(panel_pack(spark, root), grid)
 
 
+def panel_pivot(spark, root):
+    """The 10-minute close panel exported wide: one column per symbol present in it."""
+    closes = _close_m10(spark, root)
+    symbols = [r.symbol for r in closes.select("symbol").distinct().collect()]
+    return P.panel_pivot(closes, symbols)
+
+
 def merge_panels(spark, root):
     return P.merge_panels(_close_m10(spark, root))
 
