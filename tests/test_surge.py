@@ -7,10 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tickforge.functions.stats import intraday_stat
+from tickforge.functions.stats import STAT_NAMES, intraday_stat
 from tickforge.operators import surge as S
 from tickforge.plans import catalog
+from tickforge.plans import factors as FX
 from tickforge.plans.specs import surge_spec_check, valid_specs
+from tickforge.sources.tables import read_table
 
 from .conftest import assert_same_rows, data_dir
 
@@ -87,3 +89,54 @@ def test_spec_names_validity_and_duplicates(spark):
     assert not report[18].valid
     names = [s.factor_name for s in valid_specs(catalog.read_table(spark, data_dir("sf0.01"), "surge_specs"))]
     assert len(names) == len(set(names)) == 17
+
+
+@pytest.fixture(scope="module")
+def spec_inputs(spark):
+    root = data_dir("sf0.01")
+    return catalog._trades(spark, root), valid_specs(read_table(spark, root, "surge_specs"))
+
+
+def test_masked_statistics_equal_filtering_first(spark):
+    df = spark.createDataFrame(
+        [("a", 1, 1.0, True), ("a", 2, None, True), ("a", 3, 5.0, False), ("a", 4, 2.0, True),
+         ("b", 1, 7.0, False), ("b", 2, None, True), ("b", 3, 3.0, True), ("b", 4, 3.0, True)],
+        "g string, bar_time int, x double, keep boolean")
+    for name in STAT_NAMES:
+        masked = {r.g: r.v for r in df.groupBy("g").agg(
+            intraday_stat(name, "x", where=F.col("keep")).alias("v")).collect()}
+        filtered = {r.g: r.v for r in df.where("keep").groupBy("g").agg(intraday_stat(name, "x").alias("v")).collect()}
+        assert masked.keys() == filtered.keys()
+        for g in filtered:
+            a, b = masked[g], filtered[g]
+            assert (a is None and b is None) or (a is not None and b is not None and abs(a - b) < 1e-12), (name, g, a, b)
+
+
+@pytest.mark.parametrize("per_day", [False, True])
+def test_fused_specs_equal_one_plan_per_spec(spec_inputs, per_day):
+    ticks, specs = spec_inputs
+    lookback = max(s.lookback_dates for s in specs) if per_day else None
+    fused = FX.surge_factors(ticks, specs, per_day=per_day, common_lookback=lookback)
+    single = FX.surge_factors(ticks, specs, per_day=per_day, common_lookback=lookback, fused=False)
+    assert_same_rows(fused.collect(), single.collect(), f"fused per_day={per_day}")
+    assert fused.select("factor_name").distinct().count() == len(specs)
+
+
+def test_previous_rows_stats_equal_sliding_frames(spark):
+    from pyspark.sql import Window
+
+    vols = [5, 7, None, 3_000_000_000, 4, 4, 4, 9_000_000_000, 1, 2, 3]
+    data = [("a", i, v) for i, v in enumerate(vols)] + [("b", 0, 10), ("b", 1, 12)]
+    df = spark.createDataFrame(data, "symbol string, bar_time int, vol bigint")
+    order = Window.partitionBy("symbol").orderBy("bar_time")
+    for k in (1, 2, 3, 5):
+        stats = S.previous_rows_stats(order, k)
+        frame = order.rowsBetween(-k, -1)
+        got = S.add_running_sums(df, order).select(
+            "symbol", "bar_time", stats["n"].alias("n"), stats["mean"].alias("m"), stats["std"].alias("s"),
+            F.count("vol").over(frame).alias("n0"), F.avg("vol").over(frame).alias("m0"),
+            F.stddev_samp("vol").over(frame).alias("s0"))
+        for r in got.collect():
+            assert r.n == r.n0, (k, r)
+            assert (r.m is None) == (r.m0 is None) and (r.m is None or abs(r.m - r.m0) <= 1e-9 * abs(r.m0)), (k, r)
+            assert (r.s is None) == (r.s0 is None) and (r.s is None or abs(r.s - r.s0) <= 1e-9 * max(r.s0, 1)), (k, r)

@@ -35,13 +35,38 @@ def _stat_table(order_col: str) -> dict[str, Callable[[Column], Column]]:
 
 
 
+def _masked(name: str, x: Column, order_col: str, mask: Column) -> Column:
+    """The statistic over the rows where ``mask`` holds, without filtering the others out.
+
+    Statistics that skip nulls see ``x`` only where the mask holds; the ones that
+    keep nulls (first, last, len, n_unique) mask their ordering or their count.
+    """
+    order = F.col(order_col)
+    if name == "first":
+        return F.min_by(x, F.when(mask, order))
+    if name == "last":
+        return F.max_by(x, F.when(mask, order))
+    if name == "len":
+        return F.count_if(mask)
+    if name == "n_unique":
+        return F.count_distinct(F.when(mask, F.struct(x)))
+    return _stat_table(order_col)[name](F.when(mask, x))
+
+
 def intraday_stat(name: str | Callable[[Column], Column], value: Column | str,
-                  order_col: str = "bar_time") -> Column:
-    """Aggregate column for a statistic name (or a ``Column -> Column`` callable), as double."""
+                  order_col: str = "bar_time", where: Column | None = None) -> Column:
+    """Aggregate column for a statistic name (or a ``Column -> Column`` callable), as double.
+
+    With ``where`` only the rows where it is true take part, as if the others had
+    been filtered out, so several statistics over different row sets can share one
+    aggregation. A callable then receives the value masked to null elsewhere.
+    """
     x = F.col(value) if isinstance(value, str) else value
     if callable(name):
-        return name(x).cast("double")
+        return name(x if where is None else F.when(where, x)).cast("double")
     table = _stat_table(order_col)
     if name not in table:
         raise ValueError(f"unknown intraday statistic {name!r}; known: {sorted(table)}")
-    return table[name](x).cast("double")
+    if where is None:
+        return table[name](x).cast("double")
+    return _masked(name, x, order_col, F.coalesce(where, F.lit(False))).cast("double")

@@ -13,7 +13,7 @@ bounded by bars per day times days, independent of tick volume or hot symbols.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..functions.stats import intraday_stat
@@ -83,6 +83,43 @@ def surge_flag_same_time(bars: DataFrame, lookback_days: int = 20, threshold: fl
     ).where(F.col("day_idx") >= lookback_days)
 
 
+def add_running_sums(df: DataFrame, order: WindowSpec, value: str = "vol", prefix: str = "__run") -> DataFrame:
+    """Running count, sum and sum of squares of an integer column, exact in decimal(38,0).
+
+    They let :func:`previous_rows_stats` take any number of trailing-window
+    statistics from one incrementally computed window.
+    """
+    x = F.col(value).cast("decimal(20,0)")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns({
+        f"{prefix}_n": F.count(x).over(running),
+        f"{prefix}_s1": F.sum(x).over(running),
+        f"{prefix}_s2": F.sum(x * x).over(running),
+    })
+
+
+def previous_rows_stats(order: WindowSpec, k: int, prefix: str = "__run") -> dict[str, Column]:
+    """Count, mean and sample std over exactly the k rows before each row.
+
+    Differences of the running sums of :func:`add_running_sums` (a row's own sum
+    minus the one k rows earlier, both lagged by one row), so the cost does not
+    grow with k, unlike a sliding frame that re-aggregates k rows per row. The
+    variance numerator ``n * sum(x^2) - sum(x)^2`` is exact before the one final
+    rounding; std is null below two values, as ``stddev_samp``.
+    """
+    def before(col: str, rows: int) -> Column:
+        return F.coalesce(F.lag(f"{prefix}_{col}", rows).over(order), F.lit(0).cast(f"decimal(38,0)"))
+
+    n = (before("n", 1) - before("n", k + 1)).cast("bigint")
+    s1 = before("s1", 1) - before("s1", k + 1)
+    s2 = before("s2", 1) - before("s2", k + 1)
+    nd = n.cast("decimal(20,0)")
+    numerator = (nd * s2 - s1 * s1).cast("double")
+    mean = F.when(n > 0, s1.cast("double") / n)
+    std = F.when(n > 1, F.sqrt(F.greatest(numerator, F.lit(0.0)) / (n * (n - 1)).cast("double")))
+    return {"n": n, "mean": mean, "std": std}
+
+
 def surge_flag_rolling(bars: DataFrame, lookback_bars: int = 48, threshold: float = 1.0,
                        days: DataFrame | None = None, max_lookback_days: int | None = None) -> DataFrame:
     """Flag against exactly the previous k existing bars of the symbol, across lunch and days.
@@ -92,10 +129,13 @@ def surge_flag_rolling(bars: DataFrame, lookback_bars: int = 48, threshold: floa
     date, which reproduces loading only that much history per settlement date.
     """
     k = lookback_bars
-    w = Window.partitionBy("symbol").orderBy("bar_time").rowsBetween(-k, -1)
-    n = F.count("vol").over(w)
+    order = Window.partitionBy("symbol").orderBy("bar_time")
+    stats = previous_rows_stats(order, k)
+    df = add_running_sums(bars, order).withColumns({"__n": stats["n"], "vol_mean": stats["mean"],
+                                                   "vol_std": stats["std"]})
+    df = df.drop("__run_n", "__run_s1", "__run_s2")
+    n = F.col("__n")
     enough = n == k
-    df = bars.withColumn("vol_mean", F.avg("vol").over(w)).withColumn("vol_std", F.stddev_samp("vol").over(w))
     if max_lookback_days is not None:
         idx = days if days is not None else date_index(bars)
         df = df.join(F.broadcast(idx.select("date", "day_idx")), "date")
@@ -105,7 +145,7 @@ def surge_flag_rolling(bars: DataFrame, lookback_bars: int = 48, threshold: floa
         "is_surge",
         F.coalesce(enough, F.lit(False))
         & surge_condition(F.col("vol"), F.col("vol_mean"), F.col("vol_std"), threshold),
-    )
+    ).drop("__n")
 
 
 def surge_periods(flags: DataFrame) -> DataFrame:

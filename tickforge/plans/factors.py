@@ -15,15 +15,22 @@ index ``day_idx - L``.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.bars import bar_return, bar_rollup, session_slice, trade_bars
+from ..functions.stats import intraday_stat
+from ..market import slice_bounds
+from ..operators.bars import bar_return, bar_rollup, bar_time_of_day, relabel_m10, session_slice, trade_bars
 from ..operators.surge import (
     FACTOR_COLUMNS,
+    add_running_sums,
     date_index,
+    eod_stamp,
+    previous_rows_stats,
+    surge_condition,
     surge_flag_eod,
     surge_flag_rolling,
     surge_flag_same_time,
@@ -81,11 +88,13 @@ def _tick_dates(ticks: DataFrame) -> DataFrame:
 
 
 def surge_factors(ticks: DataFrame, specs: list[SurgeSpec], per_day: bool = False,
-                  common_lookback: int | None = None, persist: bool = True) -> DataFrame:
+                  common_lookback: int | None = None, persist: bool = True, fused: bool = True) -> DataFrame:
     """All specs' factors over every date of ``ticks``.
 
     ``per_day``: bound each rolling baseline as a per-settlement-day run would,
     using ``common_lookback`` (batch) or the spec's own lookback (single day).
+    ``fused``: compute specs sharing a frequency and baseline kind together (see
+    below); otherwise every spec is its own sub-plan.
     """
     if not specs:
         raise ValueError("no valid surge specs")
@@ -93,15 +102,148 @@ def surge_factors(ticks: DataFrame, specs: list[SurgeSpec], per_day: bool = Fals
     days = _tick_dates(ticks)
     if persist:
         days = materialize(days)
+    def limit_of(spec: SurgeSpec) -> int | None:
+        if not per_day:
+            return None
+        return common_lookback if common_lookback is not None else spec.lookback_dates
+
     parts = []
+    groups: dict[tuple[str, str], list[SurgeSpec]] = defaultdict(list)
     for spec in specs:
-        limit = None
-        if per_day:
-            limit = common_lookback if common_lookback is not None else spec.lookback_dates
-        parts.append(spec_factor(bars[spec.freq], spec, days, limit).select(*FACTOR_COLUMNS))
+        kind = _fused_kind(spec) if fused else None
+        if kind is None:
+            parts.append(spec_factor(bars[spec.freq], spec, days, limit_of(spec)).select(*FACTOR_COLUMNS))
+        else:
+            groups[(spec.freq, kind)].append(spec)
+    for (freq, kind), group in sorted(groups.items()):
+        if kind == "eod":
+            parts.append(fused_eod_returns(bars[freq], group))
+        elif kind == "same_time":
+            parts.append(fused_same_time_returns(bars[freq], group, days))
+        else:
+            parts.append(fused_rolling_returns(bars[freq], group, days, [limit_of(s) for s in group]))
     return reduce(DataFrame.unionByName, parts)
 
 
+# ---------------------------------------------------------------- fused specs
+#
+# Specs that share a bar frequency and a baseline kind are computed together:
+# one window operator holds every baseline they need (one per slice, H or k),
+# each spec's surge flag is a column, and one aggregation with masked statistics
+# produces every spec's value. Many specs then cost one shuffle of the bars per
+# frequency and kind instead of one per spec; the result equals ``spec_factor``
+# per spec. Surge-volatility specs keep their own plans, because their windows
+# run over different sliced row sets.
+
+def _fused_kind(spec: SurgeSpec) -> str | None:
+    if spec.output_freq == "EOD":
+        return "eod" if spec.factor_type == "surge_ret" else None
+    return spec.m10_method
+
+
+def _masked_factor_rows(df: DataFrame, keys: list[str], flagged: list[tuple[SurgeSpec, Column]]) -> DataFrame:
+    """One aggregation over ``keys``: each spec's statistic of bar_ret over its flagged rows.
+
+    A key without a flagged row yields no row for that spec, as filtering first would.
+    """
+    aggs = []
+    for j, (spec, flag) in enumerate(flagged):
+        aggs.append(F.count_if(flag).alias(f"__n{j}"))
+        aggs.append(intraday_stat(spec.stat, "bar_ret", where=flag).alias(f"__v{j}"))
+    wide = df.groupBy(*keys).agg(*aggs)
+    cells = F.array(*[
+        F.struct(F.lit(spec.factor_name).alias("factor_name"), F.col(f"__n{j}").alias("n"),
+                 F.col(f"__v{j}").alias("factor_value"))
+        for j, (spec, _flag) in enumerate(flagged)
+    ])
+    return (
+        wide.select(*keys, F.explode(cells).alias("cell"))
+        .where(F.col("cell.n") > 0)
+        .select(*keys, F.col("cell.factor_value").cast("double").alias("factor_value"),
+                F.col("cell.factor_name").alias("factor_name"))
+    )
+
+
+def fused_eod_returns(bars: DataFrame, specs: list[SurgeSpec]) -> DataFrame:
+    """Daily surge-return factors of specs sharing one bar frequency.
+
+    Each slice's whole-day mean and sample std come from one symbol-day window
+    over vol masked to the slice.
+    """
+    df = bar_return(bars)
+    tod = bar_time_of_day(df)
+    day = Window.partitionBy("symbol", "date")
+    slices = sorted({s.trading_time for s in specs})
+    for i, name in enumerate(slices):
+        lo, hi = slice_bounds(name)
+        vol = F.when(tod.between(lo, hi), F.col("vol"))
+        df = df.withColumns({f"__in{i}": tod.between(lo, hi), f"__mean{i}": F.avg(vol).over(day),
+                             f"__std{i}": F.stddev_samp(vol).over(day)})
+    flagged = []
+    for spec in specs:
+        i = slices.index(spec.trading_time)
+        hit = surge_condition(F.col("vol"), F.col(f"__mean{i}"), F.col(f"__std{i}"), spec.threshold)
+        flagged.append((spec, F.col(f"__in{i}") & hit))
+    out = eod_stamp(_masked_factor_rows(df, ["symbol", "date"], flagged))
+    return out.select(*FACTOR_COLUMNS)
+
+
+def fused_same_time_returns(bars: DataFrame, specs: list[SurgeSpec], days: DataFrame) -> DataFrame:
+    """Ten-minute surge-return factors against same-time baselines, one window per frequency.
+
+    Every lookback H is a range frame of the same (symbol, time of day) window
+    ordered by date index; the first H dates of the input are excluded per spec.
+    """
+    df = bars.join(F.broadcast(days.select("date", "day_idx")), "date")
+    df = bar_return(df.withColumn("__tod", bar_time_of_day(df)))
+    same_time = Window.partitionBy("symbol", "__tod").orderBy("day_idx")
+    spans = sorted({s.lookback_days for s in specs})
+    for h in spans:
+        w = same_time.rangeBetween(-h, -1)
+        df = df.withColumns({f"__mean{h}": F.avg("vol").over(w), f"__std{h}": F.stddev_samp("vol").over(w)})
+    flagged = []
+    for spec in specs:
+        h = spec.lookback_days
+        hit = surge_condition(F.col("vol"), F.col(f"__mean{h}"), F.col(f"__std{h}"), spec.threshold)
+        flagged.append((spec, (F.col("day_idx") >= h) & hit))
+    df = relabel_m10(df)
+    out = _masked_factor_rows(df, ["symbol", "date", "m10_time"], flagged)
+    return out.withColumnRenamed("m10_time", "bar_time").select(*FACTOR_COLUMNS)
+
+
+def fused_rolling_returns(bars: DataFrame, specs: list[SurgeSpec], days: DataFrame,
+                          limits: list[int | None]) -> DataFrame:
+    """Ten-minute surge-return factors against rolling baselines, one window per frequency.
+
+    Every k is a difference of the same running sums over one per-symbol window;
+    ``limits`` bound each spec's k-th previous bar to the dates a per-day run
+    would have loaded.
+    """
+    df = bars
+    if any(limit is not None for limit in limits):
+        df = df.join(F.broadcast(days.select("date", "day_idx")), "date")
+    order = Window.partitionBy("symbol").orderBy("bar_time")
+    df = add_running_sums(bar_return(df), order)
+    spans = sorted({s.lookback_bars for s in specs})
+    for k in spans:
+        stats = previous_rows_stats(order, k)
+        cols = {f"__n{k}": stats["n"], f"__mean{k}": stats["mean"], f"__std{k}": stats["std"]}
+        if any(limit is not None for limit in limits):
+            cols[f"__lagday{k}"] = F.lag("day_idx", k).over(order)
+        df = df.withColumns(cols)
+    flagged = []
+    for spec, limit in zip(specs, limits):
+        k = spec.lookback_bars
+        enough = F.col(f"__n{k}") == k
+        if limit is not None:
+            enough = enough & (F.col(f"__lagday{k}") >= F.col("day_idx") - limit)
+        hit = surge_condition(F.col("vol"), F.col(f"__mean{k}"), F.col(f"__std{k}"), spec.threshold)
+        flagged.append((spec, F.coalesce(enough, F.lit(False)) & hit))
+    df = relabel_m10(df)
+    out = _masked_factor_rows(df, ["symbol", "date", "m10_time"], flagged)
+    return out.withColumnRenamed("m10_time", "bar_time").select(*FACTOR_COLUMNS)
+
+
 def surge_factor_run(ticks: DataFrame, specs: DataFrame) -> DataFrame:
     """Every valid, non-duplicate spec over the whole tick range; warm-up from the range start."""
     return surge_factors(ticks, valid_specs(specs))
