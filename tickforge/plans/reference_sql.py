@@ -538,6 +538,39 @@ SELECT bar_time, symbol, vwap AS value FROM bars b
 WHERE EXISTS (SELECT 1 FROM univ_daily u WHERE u.in_univ AND u.ticker = b.symbol AND u.date = b.date)"""
 
 
+_SLOTS_M10 = [9 * H + 30 * M + 10 * M * (i + 1) for i in range(12)] + [13 * H + 10 * M * (i + 1) for i in range(12)]
+
+PANEL_UNPACK_SQL = _BARS10 + f"""
+SELECT sd.symbol, sd.date, g.slot, CAST(sd.date AS TIMESTAMP) + to_microseconds(g.t) AS bar_time, b.close AS value
+FROM (SELECT DISTINCT symbol, date FROM bars) sd
+JOIN trade_days d ON d.date = sd.date
+CROSS JOIN (SELECT i AS slot, t FROM (SELECT unnest(range(24)) AS i, unnest({_SLOTS_M10}) AS t) r) g
+LEFT JOIN bars b ON b.symbol = sd.symbol AND b.bar_time = CAST(sd.date AS TIMESTAMP) + to_microseconds(g.t)"""
+
+INFER_FREQUENCY_SQL = f"""
+WITH panels AS (
+  SELECT freq AS panel, bar_time FROM ({TRADE_BAR_JOB_SQL}) j
+  UNION ALL
+  SELECT factor_name AS panel, bar_time FROM ({SURGE_RET_EOD_SQL}) e
+),
+tods AS (SELECT DISTINCT panel, {_tod('bar_time')} AS t FROM panels),
+counts AS (
+  SELECT panel, count(*) AS n,
+         count(*) FILTER (WHERE {_on_grid('t', 1)}) AS on1,
+         count(*) FILTER (WHERE {_on_grid('t', 5)}) AS on5,
+         count(*) FILTER (WHERE {_on_grid('t', 10)}) AS on10,
+         count(*) FILTER (WHERE t = {15 * H}) AS ondaily
+  FROM tods GROUP BY panel
+)
+SELECT panel, CASE WHEN n = 240 AND on1 = 240 THEN 'M1' WHEN n = 48 AND on5 = 48 THEN 'M5'
+                   WHEN n = 24 AND on10 = 24 THEN 'M10' WHEN n = 1 AND ondaily = 1 THEN 'DAILY' END AS grid
+FROM counts"""
+
+CANCEL_FACTOR_DAY_SQL = f"""
+SELECT symbol, date, bar_time, factor_value, factor_name FROM ({CANCEL_FACTOR_JOB_SQL}) j
+WHERE date = (SELECT max(date) FROM trade_ticks)"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every job that has one."""
     out = {}
