@@ -3,7 +3,8 @@
 A configuration table has one row per spec (see ``SURGE_SPEC_COLUMNS``); null
 settings take the defaults. Normalisation is a Spark projection, so the same
 code checks a handful of specs or thousands; only the small table of *valid*
-specs is brought to the driver, to assemble one sub-plan per spec.
+specs is brought to the driver, to assemble their plans (fused per bar frequency
+and baseline kind, see :mod:`tickforge.plans.factors`).
 """
 
 from __future__ import annotations
