@@ -404,8 +404,11 @@ def cancel_factor_day(spark, root, date=None):
     write_partitioned(factors, store, ["factor_name", "date"], sort_cols=["symbol", "bar_time"])
     try:
         return read_store(spark, store).select(*S.FACTOR_COLUMNS)
-    except Exception:
-        return factors.limit(0)
+    except Exception as exc:
+        # a date that is not runnable writes no rows, so the store folder never appears
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return factors.limit(0)
+        raise
 
 
 # ---------------------------------------------------------------- reference data and fundamentals
