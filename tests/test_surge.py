@@ -140,3 +140,24 @@ def test_previous_rows_stats_equal_sliding_frames(spark):
             assert r.n == r.n0, (k, r)
             assert (r.m is None) == (r.m0 is None) and (r.m is None or abs(r.m - r.m0) <= 1e-9 * abs(r.m0)), (k, r)
             assert (r.s is None) == (r.s0 is None) and (r.s is None or abs(r.s - r.s0) <= 1e-9 * max(r.s0, 1)), (k, r)
+
+
+def test_previous_range_stats_equal_sliding_range_frames(spark):
+    from pyspark.sql import Window
+
+    days = [0, 1, 2, 5, 6, 7, 8, 12, 13, 20]
+    vols = [5, 7, None, 3_000_000_000, 4, 4, 4, 9_000_000_000, 1, 2]
+    data = [("a", 100, d, v) for d, v in zip(days, vols)] + [("a", 200, 0, 3), ("a", 200, 3, 9)]
+    df = spark.createDataFrame(data, "symbol string, tod int, day_idx int, vol bigint")
+    order = Window.partitionBy("symbol", "tod").orderBy("day_idx")
+    for span in (1, 2, 3, 6):
+        stats = S.previous_range_stats(order, span)
+        frame = order.rangeBetween(-span, -1)
+        got = df.select(
+            stats["n"].alias("n"), stats["mean"].alias("m"), stats["std"].alias("s"),
+            F.count("vol").over(frame).alias("n0"), F.avg("vol").over(frame).alias("m0"),
+            F.stddev_samp("vol").over(frame).alias("s0"))
+        for r in got.collect():
+            assert r.n == r.n0, (span, r)
+            assert (r.m is None) == (r.m0 is None) and (r.m is None or abs(r.m - r.m0) <= 1e-9 * abs(r.m0)), (span, r)
+            assert (r.s is None) == (r.s0 is None) and (r.s is None or abs(r.s - r.s0) <= 1e-9 * max(r.s0, 1)), (span, r)

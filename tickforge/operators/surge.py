@@ -56,19 +56,15 @@ def same_time_baseline(bars: DataFrame, lookback_days: int = 20, days: DataFrame
 
     Dates are numbered over the whole input (``days`` may supply that index); a
     date on which the symbol has no bar at that time contributes nothing. The
-    range frame over the index reproduces a self-join without emitting pairs.
+    statistics come from cumulative range frames over the index, which reproduce a
+    self-join without emitting pairs and cost the same for any H.
     """
     idx = days if days is not None else date_index(bars)
     with_idx = bars.join(F.broadcast(idx.select("date", "day_idx")), "date")
-    w = (
-        Window.partitionBy("symbol", "tod")
-        .orderBy("day_idx")
-        .rangeBetween(-lookback_days, -1)
-    )
+    stats = previous_range_stats(Window.partitionBy("symbol", "tod").orderBy("day_idx"), lookback_days)
     return (
         with_idx.withColumn("tod", bar_time_of_day(with_idx))
-        .withColumn("vol_mean_baseline", F.avg("vol").over(w))
-        .withColumn("vol_std_baseline", F.stddev_samp("vol").over(w))
+        .withColumns({"vol_mean_baseline": stats["mean"], "vol_std_baseline": stats["std"]})
         .drop("tod")
     )
 
@@ -113,6 +109,11 @@ def previous_rows_stats(order: WindowSpec, k: int, prefix: str = "__run") -> dic
     n = (before("n", 1) - before("n", k + 1)).cast("bigint")
     s1 = before("s1", 1) - before("s1", k + 1)
     s2 = before("s2", 1) - before("s2", k + 1)
+    return _moments(n, s1, s2)
+
+
+def _moments(n: Column, s1: Column, s2: Column) -> dict[str, Column]:
+    """Count, mean and sample std from an exact count, sum and sum of squares."""
     nd = n.cast("decimal(20,0)")
     numerator = (nd * s2 - s1 * s1).cast("double")
     mean = F.when(n > 0, s1.cast("double") / n)
@@ -120,6 +121,25 @@ def previous_rows_stats(order: WindowSpec, k: int, prefix: str = "__run") -> dic
     return {"n": n, "mean": mean, "std": std}
 
 
+def previous_range_stats(order: WindowSpec, span: int, value: str = "vol") -> dict[str, Column]:
+    """Count, mean and sample std of ``value`` over order keys in [key - span, key - 1].
+
+    Two cumulative range frames (everything up to key - 1, and up to key - span - 1)
+    are each computed incrementally; their difference is the trailing range, so the
+    cost does not grow with ``span`` and gaps in the keys are handled exactly.
+    """
+    x = F.col(value).cast("decimal(20,0)")
+
+    def upto(hi: int, agg) -> Column:
+        return F.coalesce(agg.over(order.rangeBetween(Window.unboundedPreceding, hi)),
+                          F.lit(0).cast("decimal(38,0)"))
+
+    n = (upto(-1, F.count(x)) - upto(-span - 1, F.count(x))).cast("bigint")
+    s1 = upto(-1, F.sum(x)) - upto(-span - 1, F.sum(x))
+    s2 = upto(-1, F.sum(x * x)) - upto(-span - 1, F.sum(x * x))
+    return _moments(n, s1, s2)
+
+
 def surge_flag_rolling(bars: DataFrame, lookback_bars: int = 48, threshold: float = 1.0,
                        days: DataFrame | None = None, max_lookback_days: int | None = None) -> DataFrame:
     """Flag against exactly the previous k existing bars of the symbol, across lunch and days.

@@ -29,6 +29,7 @@ from ..operators.surge import (
     add_running_sums,
     date_index,
     eod_stamp,
+    previous_range_stats,
     previous_rows_stats,
     surge_condition,
     surge_flag_eod,
@@ -191,16 +192,17 @@ def fused_eod_returns(bars: DataFrame, specs: list[SurgeSpec]) -> DataFrame:
 def fused_same_time_returns(bars: DataFrame, specs: list[SurgeSpec], days: DataFrame) -> DataFrame:
     """Ten-minute surge-return factors against same-time baselines, one window per frequency.
 
-    Every lookback H is a range frame of the same (symbol, time of day) window
-    ordered by date index; the first H dates of the input are excluded per spec.
+    Every lookback H is a difference of cumulative range frames of the same
+    (symbol, time of day) window ordered by date index; the first H dates of the
+    input are excluded per spec.
     """
     df = bars.join(F.broadcast(days.select("date", "day_idx")), "date")
     df = bar_return(df.withColumn("__tod", bar_time_of_day(df)))
     same_time = Window.partitionBy("symbol", "__tod").orderBy("day_idx")
     spans = sorted({s.lookback_days for s in specs})
     for h in spans:
-        w = same_time.rangeBetween(-h, -1)
-        df = df.withColumns({f"__mean{h}": F.avg("vol").over(w), f"__std{h}": F.stddev_samp("vol").over(w)})
+        stats = previous_range_stats(same_time, h)
+        df = df.withColumns({f"__mean{h}": stats["mean"], f"__std{h}": stats["std"]})
     flagged = []
     for spec in specs:
         h = spec.lookback_days
