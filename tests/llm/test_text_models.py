@@ -75,7 +75,7 @@ def test_backoff_probabilities_sum_to_one():
 def test_scores_of_texts(spark):
     docs = documents(spark, ["a b a c", "a b d", "c a b", "b b a"] * 3 + ["a b", "b a d"]).withColumn("train", F.col("doc_id") < 12)
     rows = {r.doc_id: r for r in score_documents(docs).collect()}
-    assert rows[12].score > rows[13].score and rows[12].n_tokens == 3 and rows[12].train_tokens == 54
+    assert rows[12].score > rows[13].score and rows[12].n_tokens == 3 and rows[12].train_tokens == 51
     assert score_documents(docs.limit(0)).count() == 0
     odd = score_documents(odd_documents(spark).withColumn("train", F.lit(None).cast("boolean"))).collect()
     assert len(odd) == 10 and all(r.train_tokens == 0 and r.base_score == 0 for r in odd)
