@@ -28,7 +28,7 @@ TREES = 12
 #: A node of at most this many documents is compared exhaustively.
 NODE_DOCUMENTS = 1000
 #: Levels below the root at which a large node may branch again.
-LEVELS = 14
+LEVELS = 10
 #: Bytes of the compact signature; one in this share must agree before sets are compared.
 SIGNATURE = 64
 ALIKE = 0.53
@@ -160,11 +160,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for level in range(LEVELS):
         if large.isEmpty():
             break
-        # Two branches for a third of the nodes: a pair at the threshold then keeps one shared branch on average.
-        pick = lambda salt: (F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(SIGNATURE)) + 1).cast("int")
-        child = lambda salt: F.xxhash64("node", pick(salt), F.substring("signature", pick(salt), F.lit(1)))
-        branches = F.when(F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(3)) == 0, F.array_distinct(F.array(child(level), child(level + 100)))).otherwise(F.array(child(level)))
-        entries = _counted(large.join(marks, "rep").select(F.explode(branches).alias("node"), "rep"))
+        # One branch a level: a document never stands in more nodes than it did at the roots.
+        pick = (F.pmod(F.xxhash64("node", F.lit(level)), F.lit(SIGNATURE)) + 1).cast("int")
+        branch = F.xxhash64("node", pick, F.substring("signature", pick, F.lit(1)))
+        entries = _counted(large.join(marks, "rep").select(branch.alias("node"), "rep"))
         leaves = leaves.union(entries.where(F.col("size") <= NODE_DOCUMENTS))
         large = entries.where(F.col("size") > NODE_DOCUMENTS)
     # What is still large agrees on many tokens. It is cut into runs that share their first member.
