@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,30 @@ DISCOUNTED = 5
 #: Words with at least this share of all tokens (a hundred at most) spread the pairs after them over all partitions.
 FREQUENT = 0.01
 
+#: Partitions of the count tables for each shuffle partition.
+TABLES = 3
+
 START, END = mix(np.array([1, 2], np.uint64))
 _ANSWER = "block long, part int, kind int, value binary, tokens long, types long, frequent binary"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array, equal places of all its numbers together."""
+    if len(values) == 0:
+        return b""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpacked(packed: list[bytes], kind: type | list) -> list[np.ndarray]:
+    """The arrays that ``_packed`` made, in order."""
+    width, out = np.dtype(kind).itemsize, []
+    for data in packed:
+        planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data) if data else b"", np.uint8)
+        out.append(np.ascontiguousarray(planes.reshape(width, -1).T).view(kind).reshape(-1))
+    return out
+
+
 def _blocked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (block, data): documents of a task in compressed runs of about BLOCK_BYTES of text."""
     held, size, number = [], 0, TaskContext.get().partitionId() << 32
@@ -89,7 +110,7 @@ def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
 def _known(answers: pa.Table) -> tuple[np.ndarray, int, int]:
     """From the answers about words: the count of each, all training tokens, all distinct ones."""
     own = answers.filter(pa.compute.equal(answers["kind"], 1)).sort_by("part")
-    counts = np.frombuffer(b"".join(own["value"].to_pylist()), np.uint32).astype(np.int64)
+    counts = np.concatenate(_unpacked(own["value"].to_pylist(), np.uint32)).astype(np.int64)
     return counts, sum(own["tokens"].to_pylist()), sum(own["types"].to_pylist())
 
 
@@ -112,8 +133,8 @@ class _Pairs:
 
 
 def _answer_words(requests: pa.Table) -> pa.Table:
-    keys = [np.frombuffer(x, np.uint64) for x in requests["words"].to_pylist()]
-    times = np.concatenate([np.frombuffer(x, np.uint32) for x in requests["times"].to_pylist()])
+    keys = _unpacked(requests["words"].to_pylist(), np.uint64)
+    times = np.concatenate(_unpacked(requests["times"].to_pylist(), np.uint32))
     _, number = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.bincount(number, weights=times).astype(np.uint32) if len(number) else np.zeros(0, np.uint32)
     ends = np.cumsum([len(k) for k in keys])
@@ -121,7 +142,7 @@ def _answer_words(requests: pa.Table) -> pa.Table:
     n = requests.num_rows
     return pa.table({
         "block": requests["block"], "part": requests["part"], "kind": pa.array([1] * n, pa.int32()),
-        "value": pa.array([each[e - len(k) : e].tobytes() for k, e in zip(keys, ends, strict=True)], pa.binary()),
+        "value": pa.array([_packed(each[e - len(k) : e]) for k, e in zip(keys, ends, strict=True)], pa.binary()),
         "tokens": pa.array([int(counts.sum())] * n, pa.int64()), "types": pa.array([int((counts > 0).sum())] * n, pa.int64()),
         "frequent": pa.nulls(n, pa.binary())})
 
@@ -149,9 +170,10 @@ def _answer_pairs(requests: pa.Table) -> pa.Table:
     For an unseen pair behind a frequent word the answer is the second word's own share,
     negated; the backoff weight follows from the sums that all partitions send along.
     """
-    column = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in requests[name].to_pylist()])
+    column = lambda name, kind: np.concatenate(_unpacked(requests[name].to_pylist(), kind))
     first, runs = column("first", np.uint64), column("runs", np.uint32)
-    short = column("second", np.uint8).reshape(-1, 5)
+    asked = _unpacked(requests["second"].to_pylist(), "V5")
+    short = np.concatenate(asked).view(np.uint8).reshape(-1, 5)
     second = np.zeros((len(short), 8), np.uint8)
     second[:, 3:] = short
     second = second.view(np.uint64).ravel()
@@ -184,11 +206,11 @@ def _answer_pairs(requests: pa.Table) -> pa.Table:
     sums = np.zeros(int(frequent.sum()), [("word", np.uint64), ("mass", float), ("covered", float)])
     sums["word"], sums["mass"], sums["covered"] = contexts[frequent], mass[frequent], covered[frequent]
 
-    sizes = [len(x) // 5 for x in requests["second"].to_pylist()]
+    sizes = list(map(len, asked))
     ends, n = np.cumsum(sizes), requests.num_rows
     return pa.table({
         "block": requests["block"], "part": requests["part"], "kind": pa.array([2] * n, pa.int32()),
-        "value": pa.array([value[e - s : e].tobytes() for s, e in zip(sizes, ends, strict=True)], pa.binary()),
+        "value": pa.array([_packed(value[e - s : e]) for s, e in zip(sizes, ends, strict=True)], pa.binary()),
         "tokens": pa.nulls(n, pa.int64()), "types": pa.nulls(n, pa.int64()), "frequent": pa.array([sums.tobytes()] * n, pa.binary())})
 
 
@@ -200,7 +222,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``base_score`` uses single words with half a count added, ``score`` is the log10
     probability of the text under the pair model. Without training rows both are 0.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = TABLES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce("train", F.lit(False)).alias("train")).mapInArrow(_blocked, "block long, data binary")
 
@@ -212,8 +234,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 spans = list(zip(cuts[:-1], cuts[1:], strict=True))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([number] * parts, pa.int64()), pa.array(range(parts), pa.int32()),
-                    pa.array([block.words[a:b].tobytes() for a, b in spans], pa.binary()),
-                    pa.array([block.counts[a:b].tobytes() for a, b in spans], pa.binary())], names=["block", "part", "words", "times"])
+                    pa.array([_packed(block.words[a:b]) for a, b in spans], pa.binary()),
+                    pa.array([_packed(block.counts[a:b]) for a, b in spans], pa.binary())], names=["block", "part", "words", "times"])
 
     def ask_pairs(own: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(own["data"][0].as_buffer())
@@ -226,11 +248,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
             begin = np.flatnonzero(np.append(True, np.diff(first) != 0)[: len(first)])
             word = first[begin]
             rows.append({
-                "block": own["block"][0].as_py(), "part": part, "first": block.words[word].tobytes(),
-                "runs": np.diff(np.append(begin, len(first))).astype(np.uint32).tobytes(),
-                "first_counts": pairs.context_counts[word].astype(np.uint32).tobytes(), "first_frequent": pairs.frequent[word].tobytes(),
-                "second": block.words[pairs.second[at]].view(np.uint8).reshape(-1, 8)[:, 3:].tobytes(),
-                "times": pairs.times[at].tobytes(), "word_counts": counts[pairs.second[at]].astype(np.uint32).tobytes(), "tokens": tokens, "types": types})
+                "block": own["block"][0].as_py(), "part": part, "first": _packed(block.words[word]),
+                "runs": _packed(np.diff(np.append(begin, len(first))).astype(np.uint32)),
+                "first_counts": _packed(pairs.context_counts[word].astype(np.uint32)), "first_frequent": _packed(pairs.frequent[word]),
+                "second": _packed(block.words[pairs.second[at]].view(np.uint8).reshape(-1, 8)[:, 3:]),
+                "times": _packed(pairs.times[at]), "word_counts": _packed(counts[pairs.second[at]].astype(np.uint32)), "tokens": tokens, "types": types})
         return pa.Table.from_pylist(rows, pa.schema([
             ("block", pa.int64()), ("part", pa.int32()), *((c, pa.binary()) for c in ("first", "runs", "first_counts", "first_frequent", "second", "times", "word_counts")),
             ("tokens", pa.int64()), ("types", pa.int64())]))
@@ -241,7 +263,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         pairs = _Pairs(block, counts, tokens, parts)
         told = answers.filter(pa.compute.equal(answers["kind"], 2)).sort_by("part")
         chance = np.empty(len(pairs.order))
-        chance[pairs.order] = np.frombuffer(b"".join(told["value"].to_pylist()), np.float32)
+        chance[pairs.order] = np.concatenate(_unpacked(told["value"].to_pylist(), np.float32))
         sums = np.frombuffer(b"".join(told["frequent"].to_pylist()), [("word", np.uint64), ("mass", float), ("covered", float)])
         word, number = np.unique(sums["word"], return_inverse=True)
         weight = np.ones(len(block.words))
