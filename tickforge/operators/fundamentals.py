@@ -35,7 +35,8 @@ def security_master(id_map: DataFrame, overrides: DataFrame) -> DataFrame:
 
     Per sid the ticker of the highest version wins. An override (old_sid, new_sid)
     whose old_sid is mapped gives new_sid old_sid's ticker (replacing any it had)
-    and removes old_sid. ticker_sid is the lowest sid sharing the ticker.
+    and removes old_sid. Of several overrides with one new_sid the lowest old_sid wins.
+    ticker_sid is the lowest sid sharing the ticker.
     """
     latest = id_map.groupBy("sid").agg(F.max_by("ticker", "version").alias("ticker"))
     moved = overrides.join(latest, overrides.old_sid == latest.sid, "inner").select(
@@ -43,7 +44,8 @@ def security_master(id_map: DataFrame, overrides: DataFrame) -> DataFrame:
     )
     replaced = moved.select(F.col("old_sid").alias("sid")).unionByName(moved.select(F.col("new_sid").alias("sid")))
     kept = latest.join(replaced.distinct(), "sid", "left_anti")
-    final = kept.unionByName(moved.select(F.col("new_sid").alias("sid"), "ticker"))
+    winners = moved.groupBy(F.col("new_sid").alias("sid")).agg(F.min_by("ticker", "old_sid").alias("ticker"))
+    final = kept.unionByName(winners)
     lowest = final.groupBy("ticker").agg(F.min("sid").alias("ticker_sid"))
     return final.join(lowest, "ticker").select("sid", "ticker", "ticker_sid")
 

@@ -32,7 +32,7 @@ from ..operators.cleaning import (
     session_filter as in_session,
     union_feeds as stack_feeds,
 )
-from ..sources.store import materialize, new_location, read_store, write_partitioned
+from ..sources.store import exists, materialize, new_location, read_store, write_partitioned
 from ..sources.tables import as_date, read_table, table_path
 from ..sources.ticks import scan_quotes as read_quotes
 from ..sources.ticks import scan_snapshots as read_snapshots
@@ -171,26 +171,60 @@ def snapshot_bars(spark, root):
     return B.snapshot_bars(_snapshots(spark, root), "5m").select(*B.SNAPSHOT_BAR_COLUMNS)
 
 
-def _bar_job(spark, root, build, name: str) -> DataFrame:
-    parts = [build(f).select(F.lit(tag).alias("freq"), "*") for tag, f in (("M1", "1m"), ("M5", "5m"), ("M10", "10m"))]
-    store = new_location(spark, name)
+BAR_FREQUENCIES = {"M1": "1m", "M5": "5m", "M10": "10m"}
+
+
+def _store_bars(built: dict[str, DataFrame], store: str) -> None:
+    parts = [bars.select(F.lit(tag).alias("freq"), "*") for tag, bars in built.items()]
     write_partitioned(reduce(DataFrame.unionByName, parts), store, ["freq", "date"], sort_cols=["symbol", "bar_time"])
-    return read_store(spark, store)
 
 
-def trade_bar_job(spark, root):
-    """Clean all trade ticks and store 1-, 5- and 10-minute bars partitioned by freq and date."""
-    m1 = materialize(_bars(spark, root, "1m"))
-    built = {"1m": m1, "5m": B.bar_rollup(m1, "5m"), "10m": B.bar_rollup(m1, "10m")}
-    out = _bar_job(spark, root, lambda f: built[f], "trade_bars")
-    return out.select("freq", *B.BAR_COLUMNS)
+def _after_stored(bars: DataFrame, stored: DataFrame, tag: str, dates: list) -> DataFrame:
+    """Previous closes and returns of ``bars``, which cover only ``dates``, as the whole store gives them."""
+    others = stored.where((F.col("freq") == tag) & ~F.col("date").isin(dates))
+    last = others.groupBy("symbol", "date").agg(F.max("bar_time").alias("bar_time"), F.max_by("close", "bar_time").alias("close"))
+    both = bars.drop("pcls", "ret").unionByName(last, allowMissingColumns=True)
+    return B.prev_close_return(both).where(F.col("date").isin(dates)).select(*bars.columns)
 
 
-def snapshot_bar_job(spark, root):
-    """Clean all snapshots and store 1-, 5- and 10-minute snapshot bars partitioned by freq and date."""
-    snaps = _snapshots(spark, root)
-    out = _bar_job(spark, root, lambda f: B.snapshot_bars(snaps, f), "snapshot_bars")
-    return out.select("freq", *B.SNAPSHOT_BAR_COLUMNS)
+def store_trade_bars(ticks: DataFrame, store: str, dates: list | None = None) -> None:
+    """Store 1-, 5- and 10-minute bars of cleaned trade ticks under ``store``, by freq and date.
+
+    With ``dates`` only those are read and replaced. The first bar of a day takes its
+    previous close from the store, so dates can be run again, or one after the other, in
+    order. A stopped run is repeated as it was.
+    """
+    spark = ticks.sparkSession
+    if dates is not None:
+        dates = [as_date(d) for d in dates]
+        ticks = ticks.where(F.col("date").isin(dates))
+    m1 = materialize(B.trade_bars(ticks, "1m"))
+    built = {tag: m1 if tag == "M1" else B.bar_rollup(m1, freq) for tag, freq in BAR_FREQUENCIES.items()}
+    if dates is not None and exists(spark, store):
+        stored = read_store(spark, store)
+        built = {tag: materialize(_after_stored(bars, stored, tag, dates)) for tag, bars in built.items()}
+    _store_bars(built, store)
+
+
+def store_snapshot_bars(snaps: DataFrame, store: str, dates: list | None = None) -> None:
+    """Store 1-, 5- and 10-minute bars of cleaned snapshots; with ``dates`` only those are replaced."""
+    if dates is not None:
+        snaps = snaps.where(F.col("date").isin([as_date(d) for d in dates]))
+    _store_bars({tag: B.snapshot_bars(snaps, freq) for tag, freq in BAR_FREQUENCIES.items()}, store)
+
+
+def trade_bar_job(spark, root, store: str | None = None, dates: list | None = None):
+    """Clean trade ticks, store their bars (all dates, or those named) and return the store's bars."""
+    store = store or new_location(spark, "trade_bars")
+    store_trade_bars(_trades(spark, root), store, dates)
+    return read_store(spark, store).select("freq", *B.BAR_COLUMNS)
+
+
+def snapshot_bar_job(spark, root, store: str | None = None, dates: list | None = None):
+    """Clean snapshots, store their bars (all dates, or those named) and return the store's bars."""
+    store = store or new_location(spark, "snapshot_bars")
+    store_snapshot_bars(_snapshots(spark, root), store, dates)
+    return read_store(spark, store).select("freq", *B.SNAPSHOT_BAR_COLUMNS)
 
 
 # ---------------------------------------------------------------- surge factors
@@ -399,16 +433,11 @@ def cancel_factor_day(spark, root, date=None):
     runnable = audit.where("runnable").select("date").distinct()
     if not runnable.take(1):
         log.warning("cancel factors: %s lacks required inputs; nothing computed", day)
+        return cancel_factors(orders, trades, runnable).select(*S.FACTOR_COLUMNS).limit(0)
     factors = cancel_factors(orders, trades, runnable)
     store = new_location(spark, "cancel_factors_day")
     write_partitioned(factors, store, ["factor_name", "date"], sort_cols=["symbol", "bar_time"])
-    try:
-        return read_store(spark, store).select(*S.FACTOR_COLUMNS)
-    except Exception as exc:
-        # a date that is not runnable writes no rows, so the store folder never appears
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return factors.limit(0)
-        raise
+    return read_store(spark, store).select(*S.FACTOR_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference data and fundamentals

@@ -15,6 +15,7 @@ index ``day_idx - L``.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from functools import reduce
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import intraday_stat
 from ..market import slice_bounds
-from ..operators.bars import bar_return, bar_rollup, bar_time_of_day, relabel_m10, session_slice, trade_bars
+from ..operators.bars import bar_return, bar_rollup, bar_time_of_day, relabel_m10, trade_bars
 from ..operators.surge import (
     FACTOR_COLUMNS,
     add_running_sums,
@@ -100,9 +101,11 @@ def surge_factors(ticks: DataFrame, specs: list[SurgeSpec], per_day: bool = Fals
     if not specs:
         raise ValueError("no valid surge specs")
     bars = bars_by_frequency(ticks, {s.freq for s in specs}, persist)
-    days = _tick_dates(ticks)
+    # Look-backs in days count dates that have bars; what a single day's run would load counts tick dates.
+    days, bar_days = _tick_dates(ticks), date_index(next(iter(bars.values())).select("date"))
     if persist:
-        days = materialize(days)
+        days, bar_days = materialize(days), materialize(bar_days)
+
     def limit_of(spec: SurgeSpec) -> int | None:
         if not per_day:
             return None
@@ -113,14 +116,15 @@ def surge_factors(ticks: DataFrame, specs: list[SurgeSpec], per_day: bool = Fals
     for spec in specs:
         kind = _fused_kind(spec) if fused else None
         if kind is None:
-            parts.append(spec_factor(bars[spec.freq], spec, days, limit_of(spec)).select(*FACTOR_COLUMNS))
+            own = bar_days if spec.m10_method == "same_time" else days
+            parts.append(spec_factor(bars[spec.freq], spec, own, limit_of(spec)).select(*FACTOR_COLUMNS))
         else:
             groups[(spec.freq, kind)].append(spec)
     for (freq, kind), group in sorted(groups.items()):
         if kind == "eod":
             parts.append(fused_eod_returns(bars[freq], group))
         elif kind == "same_time":
-            parts.append(fused_same_time_returns(bars[freq], group, days))
+            parts.append(fused_same_time_returns(bars[freq], group, bar_days))
         else:
             parts.append(fused_rolling_returns(bars[freq], group, days, [limit_of(s) for s in group]))
     return reduce(DataFrame.unionByName, parts)
@@ -252,15 +256,15 @@ def surge_factor_run(ticks: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def settlement_window(ticks: DataFrame, settlement_dates: list, lookback: int) -> tuple[DataFrame, list]:
-    """Ticks of the settlement dates and the ``lookback`` tick dates before the first of them."""
+    """Ticks from the ``lookback`` tick dates before the first settlement date up to the last one."""
     days = _tick_dates(ticks).collect()
     ordered = sorted(r.date for r in days)
     wanted = sorted(set(settlement_dates))
     if not wanted:
         return ticks.limit(0), []
-    first = ordered.index(wanted[0]) if wanted[0] in ordered else 0
-    start = ordered[max(first - lookback, 0)]
-    return ticks.where(F.col("date") >= F.lit(start)), wanted
+    first = max(bisect_left(ordered, wanted[0]) - lookback, 0)
+    start = ordered[first] if first < len(ordered) else wanted[0]
+    return ticks.where(F.col("date").between(F.lit(start), F.lit(wanted[-1]))), wanted
 
 
 def surge_factor_day(ticks: DataFrame, specs: DataFrame, settlement_date=None) -> DataFrame:
@@ -393,8 +397,3 @@ def factor_store_upsert(newer: DataFrame, store: str) -> None:
     """Merge a newer run into a store: every (factor_name, date) present in ``newer`` is
     replaced whole; all other partitions are left untouched."""
     factor_write_routed(newer, store)
-
-
-def factor_slice_filter(bars: DataFrame, trading_time: str) -> DataFrame:
-    """Bars of one named slice (helper for ad-hoc factor research)."""
-    return session_slice(bars, trading_time)

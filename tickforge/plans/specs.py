@@ -9,6 +9,7 @@ and baseline kind, see :mod:`tickforge.plans.factors`).
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from ..functions.stats import STAT_NAMES
 from ..market import FREQ_ALIASES, SLICES, parse_frequency
 
+log = logging.getLogger(__name__)
+
 # Defaults of every surge setting.
 DEFAULTS = {
     "bar_freq": "1m",
@@ -30,6 +33,8 @@ DEFAULTS = {
     "lookback_days": 20,
     "lookback_bars": 48,
 }
+#: Bar values whose volatility a surge_vol factor can measure.
+PRICE_TYPES = ("open", "high", "low", "close", "vol", "amt", "vwap", "pcls", "ret", "bar_ret")
 FACTOR_TYPES = ("surge_ret", "surge_vol")
 M10_METHODS = ("same_time", "rolling")
 
@@ -136,13 +141,22 @@ class SurgeSpec:
 
 
 def valid_specs(specs: DataFrame) -> list[SurgeSpec]:
-    """The valid, first-of-their-name specs, ordered by spec_id (a small configuration list)."""
-    rows = (
-        normalize_specs(specs)
-        .where(F.col("valid") & ~F.col("duplicate"))
-        .orderBy("spec_id")
-        .collect()
+    """The specs that can run, first of their name, by spec_id (a small configuration list).
+
+    Rejected ones are logged with their reason and never stop the others.
+    """
+    flaw = (
+        F.when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.expr("try_cast(threshold AS double)").isNull(), F.concat(F.lit("threshold is no number: "), F.col("threshold")))
+        .when((F.col("factor_type") == "surge_vol") & ~F.coalesce(F.col("price_type"), F.lit("bar_ret")).isin(*PRICE_TYPES),
+              F.concat(F.lit("unknown price_type "), F.col("price_type")))
+        .when(F.col("duplicate"), F.concat(F.lit("repeats the name "), F.col("factor_name")))
     )
+    checked = normalize_specs(specs).withColumn("flaw", flaw).orderBy("spec_id").collect()
+    for r in checked:
+        if r.flaw is not None:
+            log.warning("surge spec %s is left out: %s", r.spec_id, r.flaw)
+    rows = [r for r in checked if r.flaw is None]
     return [
         SurgeSpec(
             spec_id=r.spec_id, factor_name=r.factor_name, freq=r.freq, output_freq=r.output_freq,

@@ -1,10 +1,10 @@
 """Partitioned Parquet stores for bars, panels and factors.
 
 Writes overwrite only the partitions they contain (dynamic partition overwrite),
-so re-running some dates replaces exactly those dates and leaves the rest. Spark
-commits a write job atomically per job, so a stopped job leaves no partial
-partition visible; jobs that write in several steps record finished steps in a
-manifest (see :mod:`tickforge.plans.factors`).
+so re-running some dates replaces exactly those dates and leaves the rest. A job
+stopped while it commits may have replaced some of its partitions and not others;
+running it again completes them. Jobs that write in several steps record finished
+steps in a manifest (see :mod:`tickforge.plans.factors`).
 
 Scratch and output folders default to the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), never a machine-local one.
@@ -52,16 +52,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
-                      sort_cols: list[str] | None = None) -> None:
+                      sort_cols: list[str] | None = None, spread_cols: list[str] | None = None) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_cols``, replacing only those partitions.
 
     Rows are clustered by the partition columns first so each partition is written
     by one task, and sorted within it for compact, ordered files. The number of
     writer tasks is the session's shuffle parallelism, fixed so that adaptive
     execution does not fold a store of many small partitions into one writer.
+    ``spread_cols`` share out the rows of each partition over several tasks, for
+    writes whose partitions are few and large.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    out = df.repartition(tasks, *[F.col(c) for c in partition_cols])
+    out = df.repartition(tasks, *[F.col(c) for c in [*partition_cols, *(spread_cols or [])]])
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     try:
@@ -78,3 +80,9 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Read a partitioned store; partition columns come back as columns."""
     return spark.read.option("basePath", path).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there, in any file system that Spark reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
