@@ -27,7 +27,7 @@ from tickforge.llm.arrays import pieces
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Word forms whose ids a Python worker keeps; the store starts anew when full.
-CACHE = 400_000
+CACHE = 1_200_000
 
 _NEVER = 1 << 40
 _SECOND = operator.itemgetter(1)
