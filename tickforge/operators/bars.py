@@ -2,8 +2,8 @@
 
 Bars are labelled by the end of a right-closed interval and are sparse: an
 interval without ticks has no bar. First and last prices are taken in
-(cleaned time, seq) order with ``min_by``/``max_by``, so no sort of the ticks is
-needed and the aggregate runs partially on the map side before the shuffle.
+(cleaned time, seq) order with ``min_by``/``max_by``, which aggregate partially on
+the map side before the shuffle.
 """
 
 from __future__ import annotations
