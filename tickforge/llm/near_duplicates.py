@@ -166,9 +166,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         entries = _counted(large.join(marks, "rep").select(branch.alias("node"), "rep"))
         leaves = leaves.union(entries.where(F.col("size") <= NODE_DOCUMENTS))
         large = entries.where(F.col("size") > NODE_DOCUMENTS)
-    # What is still large agrees on many tokens. It is cut into runs that share their first member.
+    # What is still large agrees on many tokens. It is cut into runs that share their first member;
+    # every node deals its members out anew, so those parted in one tree meet in another.
     heads = large.groupBy("node").agg(F.min("rep").alias("head"), F.max("size").alias("size"))
-    shard = F.pmod(F.xxhash64("rep"), F.ceil(F.col("size") / F.lit(NODE_DOCUMENTS // 2)))
+    shard = F.pmod(F.xxhash64("node", "rep"), F.ceil(F.col("size") / F.lit(NODE_DOCUMENTS // 2)))
     cut = large.select("node", "size", "rep").select(F.xxhash64("node", shard).alias("node"), "rep")
     lead = heads.select("node", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / F.lit(NODE_DOCUMENTS // 2)) - 1)).alias("shard"), "head").select(
         F.xxhash64("node", "shard").alias("node"), F.col("head").alias("rep"))
