@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickforge.llm.arrays import mix, pieces, shingle_set, words_of
 from tickforge.llm.components import components
+from tickforge.llm.slots import join_summary
 from tickforge.sources.store import materialize
 
 WORDS = 5
@@ -133,8 +134,7 @@ def _links(team: pa.Table) -> pa.Table:
 
 def _counted(entries: DataFrame) -> DataFrame:
     """Entries (node, rep) of nodes with company, with the node's size."""
-    sizes = entries.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(entries.join(sizes, "node"))
+    return materialize(join_summary(entries, "node", ["rep"], {"size": F.count("*")}, "size > 1"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
