@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm.arrays import Words, mix, pieces, words_of
+from tickforge.llm.slots import join_summary
 
 #: Words that a run of sentences has at least.
 RUN_WORDS = 20
@@ -103,8 +104,8 @@ def _cleaned(docs: DataFrame) -> DataFrame:
     key = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("mark"), text.alias("text"))
     runs = key.where("text is not null").mapInArrow(_hashed, "run long, doc_id long, place long, size int")
     # Counts and first places are summed up before they are shuffled, so a frequent run is no heavier than others.
-    repeated = runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").select("run", "first")
-    later = runs.join(repeated, "run").where(~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
+    repeated = join_summary(runs, "run", ["doc_id", "place"], {"first": F.min(F.struct("doc_id", "place")), "n": F.count("*")}, "n > 1")
+    later = repeated.where(~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
     spans = later.groupBy(F.col("doc_id").alias("_doc"), F.shiftright("place", 32).cast("int").alias("_mark")).agg(F.collect_set(F.struct("place", "size")).alias("spans"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text.alias("text"), F.col("doc_id").cast("long").alias("_id"), F.hash(text).alias("_hash"))
     joined = rows.join(spans, F.col("_id").eqNullSafe(F.col("_doc")) & (F.col("_hash") == F.col("_mark")), "left").select("row", "text", "spans")
