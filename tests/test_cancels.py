@@ -62,3 +62,13 @@ def test_densified_days_have_all_slots(spark):
     dense = catalog.grid_densify(spark, data_dir("sf0.001"))
     per_day = dense.groupBy("symbol", "date").count().select("count").distinct().collect()
     assert [r[0] for r in per_day] == [24]
+
+
+def test_missing_slots_are_null_and_off_grid_rows_go(spark):
+    d = dt.date(2024, 3, 1)
+    rows = [("A", d, ts(9, 40), 0.5), ("A", d, ts(15, 0), None), ("A", d, ts(9, 30), 0.9), ("B", d, ts(12, 0), 0.1)]
+    dense = C.grid_densify(spark.createDataFrame(rows, "symbol string, date date, bar_time timestamp_ntz, x double"), ["x"])
+    got = [(r.symbol, r.bar_time, r.x) for r in dense.orderBy("bar_time").collect()]
+    assert dense.columns == ["symbol", "date", "bar_time", "x"]
+    assert len(got) == 24 and got[0] == ("A", ts(9, 40), 0.5) and got[-1] == ("A", ts(15, 0), None)
+    assert [x for _, _, x in got[1:]] == [None] * 23

@@ -135,17 +135,15 @@ def lunch_slot_replace(ratios: DataFrame) -> DataFrame:
 def grid_densify(values: DataFrame, value_cols: list[str] = RATIO_COLUMNS) -> DataFrame:
     """Give each (symbol, date) with at least one on-grid row all 24 ten-minute slots.
 
-    Slots come from ``explode(sequence)`` per symbol-day, so no cross join is
-    planned; the left join on (symbol, date, bar_time) fills values, gaps stay null.
+    One aggregation gathers a symbol-day's rows, at most one per slot, and adds the
+    missing slots with null values, so ``values`` is computed once.
     """
     on = values.where(on_grid(time_of_day("bar_time"), M10))
-    days = on.select("symbol", "date").distinct()
-    slots = days.select(
-        "symbol", "date",
-        F.explode(F.sequence(F.lit(0), F.lit(M10.bars_per_day - 1))).alias("slot"),
-    )
-    skeleton = slots.select("symbol", "date", at_time_of_day(F.col("date"), time_of_slot(F.col("slot"), M10)).alias("bar_time"))
-    return skeleton.join(on.select("symbol", "date", "bar_time", *value_cols), ["symbol", "date", "bar_time"], "left")
+    days = on.groupBy("symbol", "date").agg(F.collect_list(F.struct("bar_time", *value_cols)).alias("found"))
+    times = F.transform(F.sequence(F.lit(0), F.lit(M10.bars_per_day - 1)), lambda slot: at_time_of_day(F.col("date"), time_of_slot(slot, M10)))
+    gaps = F.transform(F.array_except(times, F.col("found.bar_time")), lambda time: F.struct(
+        time.alias("bar_time"), *[F.lit(None).cast(on.schema[c].dataType).alias(c) for c in value_cols]))
+    return days.select("symbol", "date", F.inline(F.concat("found", gaps)))
 
 
 def cancel_factor_frame(order_msgs: DataFrame, trade_ticks: DataFrame) -> DataFrame:
