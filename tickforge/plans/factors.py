@@ -309,12 +309,12 @@ def factor_write_routed(factors: DataFrame, store: str, prefix: str | None = Non
 
 
 def read_factor_store(spark: SparkSession, store: str, committed_only: bool = False) -> DataFrame:
-    """Stored factor rows with their routing columns.
+    """Stored factor rows with their routing columns, without the blank rows of batches.
 
     With ``committed_only`` only dates recorded in the manifest are returned, so rows
     of a date whose batch stopped part-way stay invisible until it is rewritten.
     """
-    rows = read_store(spark, store).select(*FACTOR_COLUMNS, "freq", "category")
+    rows = read_store(spark, store).where("symbol is not null").select(*FACTOR_COLUMNS, "freq", "category")
     if committed_only:
         done = spark.createDataFrame([(d,) for d in sorted(completed_dates(spark, store))], "date date")
         rows = rows.join(F.broadcast(done), "date", "left_semi").select(*FACTOR_COLUMNS, "freq", "category")
@@ -344,6 +344,9 @@ def factor_batch_to_store(spark: SparkSession, ticks: DataFrame, specs: DataFram
     """Compute and store the batch, chunk by chunk of settlement dates, recording each
     finished chunk in ``{store}/_manifest``. Returns the dates written.
 
+    Each factor also gets a blank row (no symbol) on each date, so its stored rows of that
+    date are replaced even where the new run gives it none.
+
     A stop between chunks loses nothing: :func:`resume_factor_batch` skips dates in the
     manifest and rewrites the rest (any partial partition included).
     """
@@ -352,9 +355,13 @@ def factor_batch_to_store(spark: SparkSession, ticks: DataFrame, specs: DataFram
         all_dates = [r.date for r in ticks.select("date").distinct().orderBy("date").collect()]
     all_dates = sorted(all_dates)
     size = chunk_dates or len(all_dates) or 1
+    names = F.array(*[F.lit(s.factor_name) for s in valid_specs(specs)])
     for i in range(0, len(all_dates), size):
         chunk = all_dates[i:i + size]
-        factor_write_routed(factor_batch(ticks, specs, chunk), store)
+        dates = spark.createDataFrame([(d,) for d in chunk], "date date")
+        blank = dates.select(F.lit(None).cast("string").alias("symbol"), "date", F.lit(None).cast("timestamp_ntz").alias("bar_time"),
+                             F.lit(None).cast("double").alias("factor_value"), F.explode(names).alias("factor_name"))
+        factor_write_routed(factor_batch(ticks, specs, chunk).unionByName(blank), store)
         record_done(spark, store, chunk)
     return all_dates
 
