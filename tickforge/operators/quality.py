@@ -77,16 +77,14 @@ def partition_audit(feeds: dict[str, DataFrame],
     whether the date can run (all required present).
 
     ``feeds`` maps a kind ('trade', 'order', 'snapshot') to a frame with date and
-    exchange columns. Only distinct (kind, exchange, date) triples are shuffled.
+    exchange columns. Each feed is read once and summed up per date before the shuffle.
     """
-    present = reduce(
-        DataFrame.unionByName,
-        [df.select(F.lit(kind).alias("kind"), "exchange", "date").distinct() for kind, df in feeds.items()],
-    ).distinct()
-    dates = present.select("date").distinct()
-    req = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(e).alias("exchange")) for k, e in required])
-    expected = dates.select("date", F.explode(req).alias("r")).select("date", "r.kind", "r.exchange")
-    marked = expected.join(present.withColumn("present", F.lit(True)), ["date", "kind", "exchange"], "left")
-    marked = marked.withColumn("present", F.coalesce(F.col("present"), F.lit(False)))
-    runnable = marked.groupBy("date").agg(F.bool_and("present").alias("runnable"))
-    return marked.join(runnable, "date").select("date", "kind", "exchange", "present", "runnable")
+    rows = reduce(DataFrame.unionByName, [df.select(F.lit(kind).alias("kind"), "exchange", "date") for kind, df in feeds.items()])
+    inputs = [f"{kind}_{exchange}" for kind, exchange in required]
+    found = [F.coalesce(F.bool_or((F.col("kind") == k) & (F.col("exchange") == e)), F.lit(False)).alias(name)
+             for name, (k, e) in zip(inputs, required)]
+    dates = rows.groupBy("date").agg(*found)
+    each = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(e).alias("exchange"), F.col(name).alias("present"))
+                     for name, (k, e) in zip(inputs, required)])
+    runnable = reduce(lambda a, b: a & b, [F.col(name) for name in inputs])
+    return dates.select("date", runnable.alias("runnable"), F.inline(each)).select("date", "kind", "exchange", "present", "runnable")
