@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tickforge.operators.quality import partition_audit
 from tickforge.operators.surge import FACTOR_COLUMNS
 from tickforge.plans import catalog
 from tickforge.plans import factors as FX
@@ -80,3 +81,13 @@ def test_variable_catalog_lists_routed_names(spark):
     got = catalog.variable_catalog(spark, root).select("cat_name", "var_name", "full_name")
     assert_same_rows([tuple(r) for r in got.collect()], expected, "variable_catalog")
     assert Counter(r.var_name for r in got.collect()) == Counter(names)
+
+
+def test_audit_names_the_missing_inputs_of_each_date(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "exchange string, date string")
+    feeds = {"trade": frame([("SH", "d1"), ("SZ", "d1"), ("SZ", "d2"), ("SZ", "d2")]),
+             "order": frame([("SH", "d1"), ("SZ", "d1"), ("BJ", "d2")]), "snapshot": frame([("SH", "d3")])}
+    found = {(r.date, r.kind, r.exchange): (r.present, r.runnable) for r in partition_audit(feeds).collect()}
+    inputs = [("trade", "SH"), ("trade", "SZ"), ("order", "SH"), ("order", "SZ")]
+    expected = {("d1", *i): (True, True) for i in inputs} | {(d, *i): (False, False) for d in ("d2", "d3") for i in inputs}
+    assert found == expected | {("d2", "trade", "SZ"): (True, False)}
