@@ -238,18 +238,11 @@ def snapshot_increments(snaps: DataFrame, reset_daily: bool = True) -> DataFrame
     )
 
 
-def snapshot_bars(snaps: DataFrame, freq="5m", reset_daily: bool = True) -> DataFrame:
-    """OHLCV bars from cumulative snapshots.
-
-    vol and amt sum the increments, high/low are extremes of the intra-interval
-    highs and lows, close is the final snapshot's last. open and pcls are the
-    previous bar's close in the same symbol-day; the day's first bar uses its first
-    snapshot's last and feed pcls. open can fall outside [low, high].
-    """
-    inc = snapshot_increments(snaps, reset_daily)
-    lab = labelled_on_grid(inc, freq)
+def snapshot_parts(snaps: DataFrame, freq="1m", reset_daily: bool = True) -> DataFrame:
+    """What each bar's own snapshots give: sums, extremes, and first and last values."""
+    lab = labelled_on_grid(snapshot_increments(snaps, reset_daily), freq)
     order = tick_order()
-    g = lab.groupBy("symbol", "date", "bar_time").agg(
+    return lab.groupBy("symbol", "date", "bar_time").agg(
         F.sum("qty_incr").alias("vol"),
         F.sum("turnover_incr").alias("amt"),
         F.max("intra_high").alias("high"),
@@ -259,17 +252,54 @@ def snapshot_bars(snaps: DataFrame, freq="5m", reset_daily: bool = True) -> Data
         F.min_by("pcls", order).alias("first_pcls"),
         _bar_tod(),
     )
-    w = Window.partitionBy("symbol", "date").orderBy("bar_time")
+
+
+def snapshot_parts_rollup(parts: DataFrame, freq="5m") -> DataFrame:
+    """Roll the parts of finer bars up to a coarser frequency."""
+    coarse_tod = ceil_to_multiple(F.col("bar_tod"), parse_frequency(freq).micros)
+    return (
+        parts.withColumn(LABEL_TOD, coarse_tod)
+        .withColumn("coarse_time", at_time_of_day(F.col("bar_time"), F.col(LABEL_TOD)))
+        .groupBy("symbol", "date", "coarse_time")
+        .agg(
+            F.sum("vol").alias("vol"),
+            F.sum("amt").alias("amt"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "bar_time").alias("close"),
+            F.min_by("first_last", "bar_time").alias("first_last"),
+            F.min_by("first_pcls", "bar_time").alias("first_pcls"),
+            _bar_tod(),
+        )
+        .withColumnRenamed("coarse_time", "bar_time")
+    )
+
+
+def snapshot_bars_of(parts: DataFrame, reset_daily: bool = True) -> DataFrame:
+    """Snapshot bars from their parts: adds open, pcls, ret and vwap."""
+    w = Window.partitionBy("symbol", *(["date"] if reset_daily else [])).orderBy("bar_time")
     is_first = F.lag("bar_time").over(w).isNull()
     prev_close = F.lag("close").over(w)
     bars = (
-        g.withColumn("open", F.when(is_first, F.col("first_last")).otherwise(prev_close))
+        parts.withColumn("open", F.when(is_first, F.col("first_last")).otherwise(prev_close))
         .withColumn("pcls", F.when(is_first, F.col("first_pcls")).otherwise(prev_close))
         .withColumn("ret", F.when(F.col("pcls") > 0, F.try_divide(F.col("close"), F.col("pcls")) - 1))
     )
     return with_vwap(bars).select(*SNAPSHOT_BAR_COLUMNS, "bar_tod")
 
 
+def snapshot_bars(snaps: DataFrame, freq="5m", reset_daily: bool = True) -> DataFrame:
+    """OHLCV bars from cumulative snapshots.
+
+    vol and amt sum the increments, high/low are extremes of the intra-interval
+    highs and lows, close is the final snapshot's last. open and pcls are the
+    previous bar's close in the same symbol-day (with ``reset_daily=False``, in the
+    whole series); the first bar uses its first snapshot's last and feed pcls. open
+    can fall outside [low, high].
+    """
+    return snapshot_bars_of(snapshot_parts(snaps, freq, reset_daily), reset_daily)
+
+
 def bar_return(bars: DataFrame) -> DataFrame:
     """bar_ret = (close - open) / open, null when open <= 0."""
     return bars.withColumn(

@@ -61,6 +61,11 @@ def _bars(spark: SparkSession, root: str, freq: str = "5m") -> DataFrame:
     return B.trade_bars(_trades(spark, root), freq)
 
 
+def _bars_once(spark: SparkSession, root: str, freq: str = "5m") -> DataFrame:
+    """Bars for plans that use them several times: built from the ticks once and stored."""
+    return materialize(_bars(spark, root, freq))
+
+
 # ---------------------------------------------------------------- cleaning and scans
 
 def session_filter(spark, root):
@@ -143,7 +148,7 @@ def prev_close_return(spark, root):
 
 
 def session_slice(spark, root):
-    bars = _bars(spark, root, "5m").select("symbol", "bar_time", "bar_tod", "vol", "close")
+    bars = materialize(_bars(spark, root, "5m").select("symbol", "bar_time", "bar_tod", "vol", "close"))
     parts = [B.session_slice(bars, name).select(F.lit(name).alias("slice"), "symbol", "bar_time", "vol", "close")
              for name in SLICES]
     return reduce(DataFrame.unionByName, parts)
@@ -154,7 +159,7 @@ def relabel_m10(spark, root):
 
 
 def bar_rollup(spark, root):
-    m1 = _bars(spark, root, "1m")
+    m1 = _bars_once(spark, root, "1m")
     parts = [B.bar_rollup(m1, f).select(F.lit(name).alias("freq"), *B.BAR_COLUMNS)
              for name, f in (("M5", "5m"), ("M10", "10m"))]
     return reduce(DataFrame.unionByName, parts)
@@ -210,7 +215,9 @@ def store_snapshot_bars(snaps: DataFrame, store: str, dates: list | None = None)
     """Store 1-, 5- and 10-minute bars of cleaned snapshots; with ``dates`` only those are replaced."""
     if dates is not None:
         snaps = snaps.where(F.col("date").isin([as_date(d) for d in dates]))
-    _store_bars({tag: B.snapshot_bars(snaps, freq) for tag, freq in BAR_FREQUENCIES.items()}, store)
+    m1 = materialize(B.snapshot_parts(snaps, "1m"))
+    parts = {tag: m1 if tag == "M1" else B.snapshot_parts_rollup(m1, freq) for tag, freq in BAR_FREQUENCIES.items()}
+    _store_bars({tag: B.snapshot_bars_of(own) for tag, own in parts.items()}, store)
 
 
 def trade_bar_job(spark, root, store: str | None = None, dates: list | None = None):
@@ -249,12 +256,12 @@ def surge_vol_eod(spark, root):
 
 
 def same_time_baseline(spark, root):
-    base = S.same_time_baseline(_bars(spark, root, "5m"), LOOKBACK_DAYS)
+    base = S.same_time_baseline(_bars_once(spark, root, "5m"), LOOKBACK_DAYS)
     return base.select("symbol", "date", "bar_time", "day_idx", "vol", "vol_mean_baseline", "vol_std_baseline")
 
 
 def surge_flag_same_time(spark, root):
-    flags = S.surge_flag_same_time(_bars(spark, root, "5m"), LOOKBACK_DAYS, THRESHOLD)
+    flags = S.surge_flag_same_time(_bars_once(spark, root, "5m"), LOOKBACK_DAYS, THRESHOLD)
     return flags.select("symbol", "date", "bar_time", "vol", "is_surge")
 
 
@@ -264,7 +271,7 @@ def surge_flag_rolling(spark, root):
 
 
 def surge_ret_m10_same_time(spark, root):
-    flags = S.surge_flag_same_time(_bars(spark, root, "5m"), LOOKBACK_DAYS, THRESHOLD)
+    flags = S.surge_flag_same_time(_bars_once(spark, root, "5m"), LOOKBACK_DAYS, THRESHOLD)
     return S.surge_ret_m10(flags, "mean", SAME_TIME_NAME)
 
 
@@ -281,7 +288,7 @@ def surge_periods(spark, root):
 
 
 def surge_rate(spark, root):
-    bars = materialize(_bars(spark, root, "5m"))
+    bars = _bars_once(spark, root, "5m")
     return reduce(DataFrame.unionByName, [
         Q.surge_rate(S.surge_flag_eod(bars, THRESHOLD), "eod"),
         Q.surge_rate(S.surge_flag_same_time(bars, LOOKBACK_DAYS, THRESHOLD), "same_time"),
@@ -310,7 +317,7 @@ def factor_batch(spark, root):
 
 
 def merge_factor_runs(spark, root):
-    bars = _bars(spark, root, "5m")
+    bars = _bars_once(spark, root, "5m")
     flags = S.surge_flag_eod(bars, THRESHOLD)
     ret = S.surge_ret_eod(flags, "mean", SURGE_RET_EOD_NAME)
     vol = S.surge_vol_eod(S.surge_volatility(flags, 5, "bar_ret"), "mean", SURGE_VOL_EOD_NAME)
@@ -528,13 +535,13 @@ def panel_unpack(spark, root):
 
 def panel_pivot(spark, root):
     """The 10-minute close panel exported wide: one column per symbol present in it."""
-    closes = _close_m10(spark, root)
+    closes = materialize(_close_m10(spark, root))
     symbols = [r.symbol for r in closes.select("symbol").distinct().collect()]
     return P.panel_pivot(closes, symbols)
 
 
 def merge_panels(spark, root):
-    return P.merge_panels(_close_m10(spark, root))
+    return P.merge_panels(materialize(_close_m10(spark, root)))
 
 
 def infer_frequency(spark, root):
@@ -558,9 +565,9 @@ def panel_write(values: DataFrame, store: str, name: str, start=None, end=None,
     """
     panel = values
     if start is not None:
-        panel = panel.where(F.col("date") >= F.lit(start))
+        panel = panel.where(F.col("date") >= F.lit(as_date(start)))
     if end is not None:
-        panel = panel.where(F.col("date") <= F.lit(end))
+        panel = panel.where(F.col("date") <= F.lit(as_date(end)))
     if freq is None:
         cols = ["bar_time", "bar_tod"] if "bar_tod" in panel.columns else ["bar_time"]
         found = P.infer_frequency(panel.select(F.lit(name).alias("panel"), *cols)).first()
@@ -579,9 +586,9 @@ def panel_read(spark: SparkSession, store: str, name: str, calendar: DataFrame,
     """
     df = read_store(spark, store).where((F.col("name") == name) & (F.col("freq") == freq))
     if start is not None:
-        df = df.where(F.col("date") >= F.lit(start))
+        df = df.where(F.col("date") >= F.lit(as_date(start)))
     if end is not None:
-        df = df.where(F.col("date") <= F.lit(end))
+        df = df.where(F.col("date") <= F.lit(as_date(end)))
     grid = F.broadcast(grid_of(calendar, freq).select("date", "bar_time", "slot"))
     return df.join(grid, ["date", "bar_time"], "left").select("symbol", "date", "slot", "bar_time", "value")
 
@@ -592,12 +599,12 @@ def _written_panel(spark, store) -> DataFrame:
 
 def panel_write_query(spark, root):
     store = new_location(spark, "panels")
-    panel_write(_close_m10(spark, root), store, "close_m10")
+    panel_write(materialize(_close_m10(spark, root)), store, "close_m10")
     return _written_panel(spark, store)
 
 
 def panel_write_many(spark, root, prefix: str = "px"):
-    bars = materialize(_bars(spark, root, "10m"))
+    bars = _bars_once(spark, root, "10m")
     store = new_location(spark, "panels")
     for i, field in enumerate(["open", "high", "low", "close"]):
         values = bars.select("symbol", "date", "bar_time", "bar_tod", F.col(field).alias("value"))
@@ -609,7 +616,7 @@ def panel_write_many(spark, root, prefix: str = "px"):
 
 def panel_read_query(spark, root):
     store = new_location(spark, "panels")
-    panel_write(_close_m10(spark, root), store, "close_m10")
+    panel_write(materialize(_close_m10(spark, root)), store, "close_m10")
     return panel_read(spark, store, "close_m10", read_table(spark, root, "trade_days"))
 
 
@@ -622,6 +629,6 @@ def bar_field_read(spark, root, field: str = "vwap"):
 
 
 def panel_bundle(spark, root):
-    returns = _bars(spark, root, "10m").select("symbol", "bar_time", "ret")
+    returns = materialize(_bars(spark, root, "10m").select("symbol", "bar_time", "ret"))
     return P.panel_bundle(returns, read_table(spark, root, "univ_daily"))
 

@@ -10,18 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.cleaning import auction_clamp_with_tod, normalize_symbols, session_filter
 from .tables import (
     ORDER_COLUMNS,
     SNAPSHOT_COLUMNS,
     TRADE_COLUMNS,
+    as_date,
     enforce_schema,
     restrict,
 )
 
 DEFAULT_EXCHANGES = ("SH", "SZ")
+#: Folder name and declared columns of each feed in a tick folder.
+FEEDS = {"trade": TRADE_COLUMNS, "quote": ORDER_COLUMNS, "snap": SNAPSHOT_COLUMNS}
 
 
 def clean_ticks(df: DataFrame, columns: dict[str, str], name: str,
@@ -59,3 +65,34 @@ def scan_quotes(spark: SparkSession, path: str, **kw) -> DataFrame:
 def scan_snapshots(spark: SparkSession, path: str, **kw) -> DataFrame:
     """Cleaned order-book snapshots from ``path``."""
     return _scan(spark, path, SNAPSHOT_COLUMNS, "snap_ticks", **kw)
+
+
+def read_tick_days(spark: SparkSession, root: str, feed: str, dates: Iterable | None = None,
+                   exchanges: Sequence[str] = DEFAULT_EXCHANGES) -> DataFrame:
+    """Ticks stored bare, one Parquet file or folder for each ``{root}/{feed}/{exchange}/{YYYYMMDD}``.
+
+    Only the requested days are opened (all of them without ``dates``); a day that is
+    not there fails the read. ``exchange`` and ``date`` come from the path. Unless the
+    files carry ``seq``, it is the row order of the file, part files counting in turn.
+    """
+    days = ["*"] if dates is None else [f"{as_date(d):%Y%m%d}" for d in dates]
+    part = [F.regexp_extract("_metadata.file_name", p, 1).try_cast("bigint") for p in (r"^part-(\d+)", r"-c(\d+)\.")]
+    number = F.coalesce(part[0] * 1000 + F.coalesce(part[1], F.lit(0)), F.lit(0))
+    found = []
+    for exchange in exchanges:
+        ticks = spark.read.parquet(*[f"{root.rstrip('/')}/{feed}/{exchange}/{day}" for day in days])
+        tags = {
+            "exchange": F.lit(exchange),
+            "date": F.to_date(F.regexp_extract("_metadata.file_path", r"/(\d{8})(?:/[^/]*)?$", 1), "yyyyMMdd"),
+        }
+        if "seq" not in ticks.columns:
+            tags["seq"] = F.shiftleft(number, 33) + F.col("_metadata.row_index")
+        found.append(ticks.withColumns(tags))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+
+
+def scan_tick_days(spark: SparkSession, root: str, feed: str, dates: Iterable | None = None,
+                   exchanges: Sequence[str] = DEFAULT_EXCHANGES, **kw) -> DataFrame:
+    """Cleaned ticks of one feed (trade, quote or snap) from a tick folder."""
+    ticks = read_tick_days(spark, root, feed, dates, exchanges)
+    return clean_ticks(ticks, FEEDS[feed], feed, exchanges=exchanges, **kw)
