@@ -1,5 +1,6 @@
 import random
 
+from tickforge.llm import near_duplicates as module
 from tickforge.llm.components import components
 from tickforge.llm.near_duplicates import keep_one_of_each, near_duplicates
 
@@ -36,6 +37,19 @@ def test_groups_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(shingles(texts[r.doc_id])) for r in rows)
 
 
+def test_pairs_stay_together_in_large_nodes(spark, monkeypatch):
+    monkeypatch.setattr(module, "NODE_DOCUMENTS", 8)
+    # Texts from one template share 72 % of their shingles with all others and 79 % with their copy.
+    rng = random.Random(5)
+    template, texts = [f"head{i}" for i in range(180)], []
+    for _ in range(150):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(34)]
+        copy = [f"x{rng.randrange(10**6)}" if i in (2, 8, 14, 20, 26) else w for i, w in enumerate(own)]
+        texts += [" ".join(template + own), " ".join(template + copy)]
+    rows = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert sum(rows[i] == rows[i + 1] for i in range(0, 300, 2)) >= 145
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = odd_documents(spark)
     rows = near_duplicates(docs).collect()

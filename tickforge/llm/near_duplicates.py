@@ -160,10 +160,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for level in range(LEVELS):
         if large.isEmpty():
             break
-        # One branch a level: a document never stands in more nodes than it did at the roots.
-        pick = (F.pmod(F.xxhash64("node", F.lit(level)), F.lit(SIGNATURE)) + 1).cast("int")
-        branch = F.xxhash64("node", pick, F.substring("signature", pick, F.lit(1)))
-        entries = _counted(large.join(marks, "rep").select(branch.alias("node"), "rep"))
+        # Half of the nodes branch twice. A pair at the threshold then keeps 9/8 shared branches a level on
+        # average, so its chance to stay together in some branch has a lower bound at any depth.
+        pick = lambda salt: (F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(SIGNATURE)) + 1).cast("int")
+        child = lambda salt: F.xxhash64("node", pick(salt), F.substring("signature", pick(salt), F.lit(1)))
+        twice = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(2)) == 0
+        branches = F.when(twice, F.array_distinct(F.array(child(level), child(level + LEVELS)))).otherwise(F.array(child(level)))
+        entries = _counted(large.join(marks, "rep").select(F.explode(branches).alias("node"), "rep"))
         leaves = leaves.union(entries.where(F.col("size") <= NODE_DOCUMENTS))
         large = entries.where(F.col("size") > NODE_DOCUMENTS)
     # What is still large agrees on many tokens. It is cut into runs that share their first member;
