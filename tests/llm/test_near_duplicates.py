@@ -47,7 +47,7 @@ def test_pairs_stay_together_in_large_nodes(spark, monkeypatch):
         copy = [f"x{rng.randrange(10**6)}" if i in (2, 8, 14, 20, 26) else w for i, w in enumerate(own)]
         texts += [" ".join(template + own), " ".join(template + copy)]
     rows = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
-    assert sum(rows[i] == rows[i + 1] for i in range(0, 300, 2)) >= 145
+    assert rows == {i: i - i % 2 for i in range(300)}
 
 
 def test_odd_rows_and_empty_table(spark):

@@ -1,16 +1,21 @@
 """Near-duplicate documents by a chosen-path set similarity join.
 
 A document is the set of its five-word shingles. Each of several independent trees
-sends a document down the branches named by its smallest shingles under random orders,
-so similar documents meet in some node of some tree. Nodes that stay large branch again
-on further minwise tokens; small nodes are compared exhaustively, first by compact
-signatures and then on full shingle sets. Only links that connect something new leave
-a node, so a group of n near copies yields at most n - 1 of them.
+sends a document to the node named by its smallest shingle under a random order, so
+similar documents meet in some node of some tree. Small nodes are compared exhaustively,
+first by compact signatures and then on full shingle sets. Only links that connect
+something new leave a node, so a group of n near copies yields at most n - 1 of them.
+
+Large nodes are first compared in runs, which joins up most near copies. After that only
+pairs of different components matter. Nodes with many documents outside their largest
+component branch on further minwise tokens; in the others every such pair is compared,
+block by block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +33,8 @@ PERCENT = 75
 TREES = 12
 #: A node of at most this many documents is compared exhaustively.
 NODE_DOCUMENTS = 1000
-#: Levels below the root at which a large node may branch again.
-LEVELS = 10
+#: Levels below the root at which a large node may branch again before all its pairs are compared.
+LEVELS = 6
 #: Bytes of the compact signature; one in this share must agree before sets are compared.
 SIGNATURE = 64
 ALIKE = 0.53
@@ -84,10 +89,13 @@ def _groups(linked, n: int) -> Iterator[list[int]]:
 
 
 def _alike(node: pa.Table) -> pa.Table:
-    """Split a node into groups whose signatures agree; each group is named by its members."""
+    """Split a node into groups whose signatures agree; each group is named by its members.
+
+    Groups within one component have nothing left to link.
+    """
     node = node.sort_by("rep")
     marks = np.frombuffer(b"".join(node.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-    size, rep = node.column("n_shingles").to_numpy(), node.column("rep").to_numpy()
+    size, rep, component = (node.column(c).to_numpy() for c in ("n_shingles", "rep", "component"))
 
     def linked(i: int, rest: np.ndarray) -> np.ndarray:
         small, large = np.minimum(size[rest], size[i]), np.maximum(size[rest], size[i])
@@ -95,6 +103,8 @@ def _alike(node: pa.Table) -> pa.Table:
 
     names, members = [], []
     for group in _groups(linked, len(rep)):
+        if (component[group] == component[group[0]]).all():
+            continue
         own = np.sort(rep[group])
         name = mix(own.view(np.uint64) + mix(np.arange(len(own), dtype=np.uint64))).sum(dtype=np.uint64)
         names.append(np.full(len(own), name).view(np.int64))
@@ -137,6 +147,52 @@ def _counted(entries: DataFrame) -> DataFrame:
     return materialize(join_summary(entries, "node", ["rep"], {"size": F.count("*")}, "size > 1"))
 
 
+def _runs(large: DataFrame) -> DataFrame:
+    """Entries of large nodes in runs of about half of NODE_DOCUMENTS that share the node's first member."""
+    count = F.ceil(F.col("size") / F.lit(NODE_DOCUMENTS // 2))
+    run = large.select(F.xxhash64("node", F.pmod(F.xxhash64("node", "rep"), count)).alias("node"), "rep")
+    heads = large.groupBy("node").agg(F.min("rep").alias("rep"), F.max("size").alias("size"))
+    lead = heads.select("node", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("run"), "rep")
+    return run.union(lead.select(F.xxhash64("node", "run").alias("node"), "rep")).distinct()
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Entries of blocks in which every two members of a node meet, unless both are in its main component.
+
+    A block holds one run of all members and one of those outside the main component.
+    """
+    half = F.lit(NODE_DOCUMENTS // 2)
+    whole = F.col("size") <= NODE_DOCUMENTS
+    count = lambda name: F.when(whole, F.lit(1).cast("long")).otherwise(F.ceil(F.col(name) / half))
+    dealt = members.select("node", "rep", count("size").alias("runs"), count("others").alias("sides"), (F.col("component") != F.col("main")).alias("other"))
+    upto = lambda name: F.sequence(F.lit(0).cast("long"), F.col(name) - 1)
+    run, side = F.pmod(F.xxhash64("node", "rep"), F.col("runs")), F.pmod(F.xxhash64("rep", "node"), F.col("sides"))
+    as_member = F.transform(upto("sides"), lambda i: F.xxhash64("node", run, i))
+    as_other = F.when(F.col("other"), F.transform(upto("runs"), lambda i: F.xxhash64("node", i, side))).otherwise(F.array().cast("array<bigint>"))
+    return dealt.select(F.explode(F.array_distinct(F.concat(as_member, as_other))).alias("node"), "rep")
+
+
+def _unsettled(large: DataFrame, marks: DataFrame) -> DataFrame | None:
+    """Entries of nodes that bring together the different components of large nodes; None if there are none."""
+    parts, entries = [], large.select("node", "rep")
+    for level in range(LEVELS + 1):
+        known = materialize(join_summary(materialize(entries.join(marks.select("rep", "component"), "rep")), "node", ["rep"],
+                                         {"main": F.mode("component", True), "size": F.count("*")}, "size > 1"))
+        members = materialize(join_summary(known, "node", ["rep"], {"others": F.count_if(F.col("component") != F.col("main"))}, "others > 0"))
+        if members.isEmpty():
+            break
+        mixed = F.lit(level < LEVELS) & (F.col("size") > NODE_DOCUMENTS) & (F.col("others") > NODE_DOCUMENTS // 2)
+        parts.append(_blocks(members.where(~mixed)))
+        # Half of the nodes branch twice. A pair at the threshold then keeps 9/8 shared branches a level on
+        # average, so its chance to stay together in some branch has a lower bound at any depth.
+        pick = lambda salt: (F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(SIGNATURE)) + 1).cast("int")
+        child = lambda salt: F.xxhash64("node", pick(salt), F.substring("signature", pick(salt), F.lit(1)))
+        twice = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(2)) == 0
+        branches = F.when(twice, F.array_distinct(F.array(child(level), child(level + LEVELS)))).otherwise(F.array(child(level)))
+        entries = members.where(mixed).select("node", "rep").join(marks, "rep").select(F.explode(branches).alias("node"), "rep")
+    return reduce(DataFrame.union, parts) if parts else None
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
 
@@ -153,35 +209,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.first("n_shingles").alias("n_shingles"))
     sets = materialize(sets)
     marks = sets.select("rep", "n_shingles", "signature")
+    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), F.col("text").cast("string").alias("text"))
+
+    def compared(entries: DataFrame, marks: DataFrame) -> DataFrame:
+        teams = entries.join(marks, "rep").groupBy("node").applyInArrow(_alike, "team long, rep long").distinct()
+        return materialize(teams.join(texts, "rep").groupBy("team").applyInArrow(_links, "a long, b long"))
 
     entries = _counted(sets.select(F.explode("nodes").alias("node"), "rep"))
-    leaves = entries.where(F.col("size") <= NODE_DOCUMENTS)
     large = entries.where(F.col("size") > NODE_DOCUMENTS)
-    for level in range(LEVELS):
-        if large.isEmpty():
-            break
-        # Half of the nodes branch twice. A pair at the threshold then keeps 9/8 shared branches a level on
-        # average, so its chance to stay together in some branch has a lower bound at any depth.
-        pick = lambda salt: (F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(SIGNATURE)) + 1).cast("int")
-        child = lambda salt: F.xxhash64("node", pick(salt), F.substring("signature", pick(salt), F.lit(1)))
-        twice = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(2)) == 0
-        branches = F.when(twice, F.array_distinct(F.array(child(level), child(level + LEVELS)))).otherwise(F.array(child(level)))
-        entries = _counted(large.join(marks, "rep").select(F.explode(branches).alias("node"), "rep"))
-        leaves = leaves.union(entries.where(F.col("size") <= NODE_DOCUMENTS))
-        large = entries.where(F.col("size") > NODE_DOCUMENTS)
-    # What is still large agrees on many tokens. It is cut into runs that share their first member;
-    # every node deals its members out anew, so those parted in one tree meet in another.
-    heads = large.groupBy("node").agg(F.min("rep").alias("head"), F.max("size").alias("size"))
-    shard = F.pmod(F.xxhash64("node", "rep"), F.ceil(F.col("size") / F.lit(NODE_DOCUMENTS // 2)))
-    cut = large.select("node", "size", "rep").select(F.xxhash64("node", shard).alias("node"), "rep")
-    lead = heads.select("node", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / F.lit(NODE_DOCUMENTS // 2)) - 1)).alias("shard"), "head").select(
-        F.xxhash64("node", "shard").alias("node"), F.col("head").alias("rep"))
-    leaves = leaves.select("node", "rep").union(cut.union(lead).distinct())
-
-    teams = leaves.join(marks, "rep").groupBy("node").applyInArrow(_alike, "team long, rep long").distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), F.col("text").cast("string").alias("text"))
-    links = materialize(teams.join(texts, "rep").groupBy("team").applyInArrow(_links, "a long, b long"))
-    found = components(links)
+    small = entries.where(F.col("size") <= NODE_DOCUMENTS).select("node", "rep")
+    found = components(compared(small.union(_runs(large)), marks.withColumn("component", F.col("rep"))))
+    if not large.isEmpty():
+        marks = materialize(marks.join(found, marks.rep == found.node, "left").select(*marks.columns, F.coalesce("component", "rep").alias("component")))
+        rest = _unsettled(large, marks)
+        if rest is not None:
+            found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(compared(rest, marks)))
 
     joined = signed.select("doc_id", "n_shingles", "same").join(
         sets.join(found, sets.rep == found.node, "left").select("same", F.coalesce("component", "rep").alias("component_id")), "same", "left")
