@@ -34,6 +34,12 @@ def test_plan_places_each_length_once_with_little_room_left():
     assert (lengths * counts).sum() > 0.99 * 2048 * last
 
 
+def test_few_pieces_are_combined_by_least_squares():
+    # Longest first would pair the pieces of 1000 and leave room in nearly every sequence.
+    rows = plan_sequences({1000: 100, 592: 100, 456: 100})
+    assert max(sequence + b - a for _, a, b, sequence, _ in rows) == 100
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     path = vocabulary_path()
     own, library = Encoder(path), Tokenizer.from_file(path)

@@ -83,7 +83,7 @@ def plan_sequences(histogram: dict[int, int], window: int = WINDOW) -> list[tupl
 
     if left[window]:
         place([window], int(left[window]))
-    if left.sum() > window:
+    if left.any():
         combos = _combinations(window)
         combos = combos[((left[combos] > 0) | (combos == 0)).all(axis=1)]
         repeats = solve_repeats(combos, left) if len(combos) else np.zeros(0)
