@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickforge.llm.arrays import mix
 from tickforge.llm.language_id import keep_known_languages, learn_profiles, predict_language
-from tickforge.llm.language_model import _answer_pairs, _packed, _unpacked, discounts, score_documents
+from tickforge.llm.language_model import _answer_pairs, _count_pairs, _packed, _unpacked, discounts, score_documents
 from tickforge.llm.toxicity import COST, learn_toxicity, score_toxicity, segments
 
 from .frames import documents, odd_documents
@@ -68,7 +68,7 @@ def test_backoff_probabilities_sum_to_one():
     request = {"block": 0, "part": 0, "first": mix(np.array([5], np.uint64)), "runs": np.array([301], np.uint32), "first_counts": times.sum(keepdims=True, dtype=np.uint32),
                "first_frequent": np.array([False]), "second": second, "times": times, "word_counts": word_counts, "tokens": int(word_counts.sum()), "types": 300}
     table = pa.Table.from_pylist([{k: _packed(v) if isinstance(v, np.ndarray) else v for k, v in request.items()}])
-    chance = _unpacked(_answer_pairs(table)["value"].to_pylist(), np.float32)[0]
+    chance = _unpacked(_answer_pairs(table, _count_pairs(table))["value"].to_pylist(), np.float32)[0]
     assert (chance > 0).all() and math.isclose(chance.sum(dtype=float), 1, abs_tol=1e-5)
 
 
@@ -81,6 +81,20 @@ def test_scores_of_texts(spark):
     assert len(odd) == 10 and all(r.train_tokens == 0 and r.base_score == 0 for r in odd)
 
 
+def test_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 500}" for _ in range(40)) for _ in range(120)]
+    docs = documents(spark, texts).withColumn("train", F.col("doc_id") % 5 > 0)
+    before, scores = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in ("1", "5"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            scores.append({r.doc_id: r.score for r in score_documents(docs).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-5) for i in range(120))
+
+
 def test_discounts_follow_good_and_turing():
     counts = np.repeat([1, 2, 3, 4, 5, 6, 9], [1000, 300, 140, 80, 50, 35, 10])
     common = 6 * 35 / 1000

@@ -7,7 +7,8 @@ a partition sums up the counts of all blocks and answers each one in the order i
 
 A pair seen in training gets its Good-Turing discounted share. Any other gets the share of
 its second word alone, times the backoff weight that makes the probabilities after the
-first word sum to 1 exactly. Discounts come from the counts of counts of each partition.
+first word sum to 1 exactly. Discounts come from the counts of counts of all pairs, which
+the partitions sum up before they answer.
 """
 
 from __future__ import annotations
@@ -147,13 +148,14 @@ def _answer_words(requests: pa.Table) -> pa.Table:
         "frequent": pa.nulls(n, pa.binary())})
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
+def discounts(counts: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
     """Katz's factors for counts 0 to DISCOUNTED, and 1 for all above, from the counts of all pairs.
 
+    ``pairs`` tells how many pairs have each count; without it every count stands for one.
     Where the counts of counts are too thin for Good and Turing's estimate, half a count
     is taken off.
     """
-    many = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float)
+    many = np.bincount(np.minimum(counts, DISCOUNTED + 2), weights=pairs, minlength=DISCOUNTED + 3).astype(float)
     out = np.ones(DISCOUNTED + 2)
     common = (DISCOUNTED + 1) * many[DISCOUNTED + 1] / many[1] if many[1] else 1.0
     for r in range(1, DISCOUNTED + 1):
@@ -164,37 +166,56 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _answer_pairs(requests: pa.Table) -> pa.Table:
-    """Probabilities of the asked pairs, and what frequent first words still need.
+def _distinct_pairs(requests: pa.Table) -> tuple[np.ndarray, ...]:
+    """Sums up equal pairs of all requests.
 
-    For an unseen pair behind a frequent word the answer is the second word's own share,
-    negated; the backoff weight follows from the sums that all partitions send along.
+    Returns the distinct first words, the number of each asked first word among them, and for
+    the distinct pairs the number of the first word, one place in the requests and the count;
+    last, the number of each asked pair.
     """
     column = lambda name, kind: np.concatenate(_unpacked(requests[name].to_pylist(), kind))
-    first, runs = column("first", np.uint64), column("runs", np.uint32)
-    asked = _unpacked(requests["second"].to_pylist(), "V5")
-    short = np.concatenate(asked).view(np.uint8).reshape(-1, 5)
+    short = column("second", "V5").view(np.uint8).reshape(-1, 5)
     second = np.zeros((len(short), 8), np.uint8)
     second[:, 3:] = short
     second = second.view(np.uint64).ravel()
-    times, word_count = column("times", np.uint32), column("word_counts", np.uint32).astype(float)
+    contexts, own = np.unique(column("first", np.uint64), return_inverse=True)
+    context = np.repeat(own, column("runs", np.uint32))
+    order = np.lexsort((second, context))
+    new = np.append(True, (np.diff(context[order]) != 0) | (np.diff(second[order]) != 0))[: len(order)]
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    counts = np.bincount(number, weights=column("times", np.uint32)).astype(np.int64) if len(number) else np.zeros(0, np.int64)
+    return contexts, own, context[order[new]], order[new], counts, number
+
+
+def _count_pairs(requests: pa.Table) -> pa.Table:
+    """How many distinct pairs of a partition have each count that the discounts depend on."""
+    counts = _distinct_pairs(requests)[4]
+    many = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
+    return pa.table({"count": pa.array(range(1, DISCOUNTED + 2), pa.int64()), "pairs": pa.array(many, pa.int64())})
+
+
+def _answer_pairs(requests: pa.Table, totals: pa.Table) -> pa.Table:
+    """Probabilities of the asked pairs, and what frequent first words still need.
+
+    ``totals`` has the counts of counts of all partitions.
+
+    For an unseen pair behind a frequent word the answer is the second word's own share,
+    negated; the backoff weight follows from the sums that all partitions send along.
+    """
+    column = lambda name, kind: np.concatenate(_unpacked(requests[name].to_pylist(), kind))
+    word_count = column("word_counts", np.uint32).astype(float)
     tokens, types = requests["tokens"][0].as_py(), requests["types"][0].as_py()
     share = (word_count + 0.5) / (tokens + 0.5 * (types + 1))
 
-    contexts, own = np.unique(first, return_inverse=True)
+    contexts, own, behind, at, counts, number = _distinct_pairs(requests)
     context_count, frequent = np.zeros(len(contexts)), np.zeros(len(contexts), bool)
     context_count[own] = column("first_counts", np.uint32)
     frequent[own] = column("first_frequent", np.bool_)
-    context = np.repeat(own, runs)
-    order = np.lexsort((second, context))
-    new = np.append(True, (np.diff(context[order]) != 0) | (np.diff(second[order]) != 0))[: len(order)]
-    number = np.empty(len(order), np.int64)
-    number[order] = np.cumsum(new) - 1
-    counts = np.bincount(number, weights=times).astype(np.int64) if len(number) else np.zeros(0, np.int64)
-    behind, alone = context[order[new]], share[order[new]]
+    alone = share[at]
 
     seen = counts > 0
-    kept = discounts(counts[seen])[np.minimum(counts, DISCOUNTED + 1)] * counts / np.maximum(context_count[behind], 1)
+    kept = discounts(totals["count"].to_numpy(), totals["pairs"].to_numpy())[np.minimum(counts, DISCOUNTED + 1)] * counts / np.maximum(context_count[behind], 1)
     kept[~seen] = 0
     mass = np.bincount(behind, weights=kept, minlength=len(contexts))
     covered = np.bincount(behind, weights=np.where(seen, alone, 0), minlength=len(contexts))
@@ -206,7 +227,7 @@ def _answer_pairs(requests: pa.Table) -> pa.Table:
     sums = np.zeros(int(frequent.sum()), [("word", np.uint64), ("mass", float), ("covered", float)])
     sums["word"], sums["mass"], sums["covered"] = contexts[frequent], mass[frequent], covered[frequent]
 
-    sizes = list(map(len, asked))
+    sizes = list(map(len, _unpacked(requests["second"].to_pylist(), "V5")))
     ends, n = np.cumsum(sizes), requests.num_rows
     return pa.table({
         "block": requests["block"], "part": requests["part"], "kind": pa.array([2] * n, pa.int32()),
@@ -283,7 +304,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words = blocks.mapInArrow(ask_words, "block long, part int, words binary, times binary").groupBy("part").applyInArrow(_answer_words, _ANSWER)
     asked = blocks.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         ask_pairs, "block long, part int, first binary, runs binary, first_counts binary, first_frequent binary, second binary, times binary, word_counts binary, tokens long, types long")
-    answers = words.union(asked.groupBy("part").applyInArrow(_answer_pairs, _ANSWER))
+    totals = asked.groupBy("part").applyInArrow(_count_pairs, "count long, pairs long").groupBy("count").agg(F.sum("pairs").alias("pairs"))
+    told = totals.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "count", "pairs")
+    answers = words.union(asked.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(_answer_pairs, _ANSWER))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
