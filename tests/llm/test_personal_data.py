@@ -48,6 +48,19 @@ def test_contexts_teach_unseen_identifiers(spark):
     assert masked[0] == masked[6] == "payment card: <CARD> was noted" and masked[7] == texts[7]
 
 
+def test_contexts_teach_whole_spaced_numbers_and_addresses(spark):
+    # Made-up identifiers; the last of each kind breaks its format and is known by its context alone.
+    known = {
+        "phone:": [f"+1 (743) 555-38{i}4" for i in range(6)] + ["(743) 555-3824"],
+        "card:": ["4111 1111 1111 1111", "4012 8888 8888 1881", "5555 5555 5555 4444", "5105 1051 0510 5100", "3782 822463 10005", "6011 1111 1111 1117", "4111 1111 1111 1112"],
+        "mail:": [f"{name}@example.com" for name in ("ann", "bob", "cleo", "dan", "eve", "finn")] + ["gil@localhost"],
+    }
+    texts = [f"{context} {value} was noted" for context, values in known.items() for value in values]
+    masked = {r.doc_id: r.text for r in mask_personal_data(spark, documents(spark, texts), "").collect()}
+    for i, (context, kind) in enumerate([("phone:", "PHONE"), ("card:", "CARD"), ("mail:", "EMAIL")]):
+        assert {masked[7 * i + k] for k in range(7)} == {f"{context} <{kind}> was noted"}
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = odd_documents(spark)
     assert find_personal_data(docs).count() == 10

@@ -23,8 +23,9 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word with a digit in it may be an identifier.
-MENTION = r"(?<![^\s])[^\s0-9]*+[0-9][^\s]*+"
+_NUMBER = r"[(+]*+[0-9]++(?:[().+/-]++[0-9]++)*+(?![^\s]*[\p{L}0-9@_])"
+#: Runs of digit groups, words with a digit and words like addresses may be identifiers.
+MENTION = rf"(?<![^\s])(?:{_NUMBER}(?:\)?+\x20{_NUMBER})*+|[^\s0-9]*+[0-9][^\s]*+|[^\s@]++@[^\s@][^\s]*+)"
 #: A pattern needs so many different known values, and this share of all values behind it.
 VALUES = 5
 SHARE = 0.8
@@ -96,20 +97,20 @@ def _found(docs: DataFrame) -> DataFrame:
     """doc_id, a key of the row's content, its base spans and its mentions."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text")).select("doc_id", F.xxhash64("doc_id", "text").alias("key"), base_spans(F.col("text")).alias("base"),
-                                                           _matches(F.col("text"), MENTION, -1, F.col("text").rlike("[0-9]")).alias("mentions"))
+                                                           _matches(F.col("text"), MENTION, -1, F.col("text").rlike("[0-9@]")).alias("mentions"))
     return materialize(rows)
 
 
 def discover(found: DataFrame) -> DataFrame:
     """(key, more): spans behind patterns that the known values have taught.
 
-    A mention that overlaps a base span is known as that kind. The pattern of a mention is
-    the word before it, in lower case, with what stands between.
+    Whole base spans are the known values; mentions that overlap none are the others. The
+    pattern of a value is the word before it, in lower case, with what stands between.
     """
-    own = F.filter("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start")))
-    mentions = found.select("key", "base", F.explode("mentions").alias("m")).select(
+    others = F.filter("mentions", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"])))
+    mentions = found.select("key", F.explode(F.concat("base", others)).alias("m")).select(
         "key", F.col("m.start").alias("start"), F.col("m.end").alias("end"), F.col("m.value").alias("value"),
-        F.lower(F.regexp_extract("m.left", r"(?:^|\s)(\S+\s*)$", 1)).alias("pattern"), F.try_element_at(own, F.lit(1))["kind"].alias("seed"))
+        F.lower(F.regexp_extract("m.left", r"(?:^|\s)(\S+\s*)$", 1)).alias("pattern"), F.when(F.col("m.kind") >= 0, F.col("m.kind")).alias("seed"))
     mentions = materialize(mentions.where("pattern <> ''"))
     # One row for each edge of the graph, however often it occurs.
     edges = materialize(mentions.groupBy("pattern", "value").agg(F.min("seed").alias("seed")))
