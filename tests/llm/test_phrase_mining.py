@@ -62,12 +62,12 @@ def test_equals_a_plain_count(spark, monkeypatch, longest, least, covered, top):
 
 def test_phrases_that_share_a_fingerprint_are_told_apart(spark, monkeypatch):
     """Short fingerprints make many sequences collide, in one block and across blocks."""
-    rows = corpus(2)
+    rows = corpus(5)
     docs = spark.createDataFrame([(i, t, lang, None, 0) for i, (t, lang) in enumerate(rows)], SCHEMA).coalesce(1)
     runs = []
     counted = pm._counted
     monkeypatch.setattr(pm, "_counted", lambda longest, buckets, run, *rest: runs.append(run) or counted(longest, buckets, run, *rest))
-    monkeypatch.setattr(pm, "BITS", 21)
+    monkeypatch.setattr(pm, "BITS", 22)
     monkeypatch.setattr(pm, "BLOCK_WORDS", 3000)
     assert report(docs) == expected(rows, 3, 10, 50, 2000)
     assert len(runs) > 1

@@ -14,6 +14,7 @@ other polynomials supplies their phrases.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,14 +33,14 @@ TOP = 2000
 #: A candidate goes if a longer one around it has this percentage of its occurrences.
 COVERED = 50
 #: Words whose sequences a task counts together, and bytes of text per bucket of fingerprints.
-BLOCK_WORDS = 4_000_000
-BUCKET_BYTES = 8 << 20
+BLOCK_WORDS = 2_000_000
+BUCKET_BYTES = 16 << 20
 #: Bits of a fingerprint.
 BITS = 64
 #: Runs with other polynomials before giving up on phrases that still share fingerprints.
 RUNS = 6
 
-_BLOCKS = "bucket long, words int, size int, n_docs int, packed binary"
+_BLOCKS = "bucket long, size int, n_docs int, packed binary"
 _PLACES = "print long, words int, n long, mixed boolean, key long, at long"
 _PHRASES = "print long, words int, n long, mixed boolean, lang string, phrase string"
 # Characters that end a piece of text, in which phrases lie.
@@ -80,57 +81,63 @@ class _Counter:
         self.mask = np.uint64((1 << 64) - (1 << (64 - bits)))
         self.bases = mix(np.arange(1, longest + 3, dtype=np.uint64) + np.uint64(1000 * run)) | np.uint64(1)
 
+    def _distinct(self, k: int, hashes, run, lang, total, back) -> tuple[np.ndarray, ...]:
+        """Fingerprint, count, second hash and first place of every sequence of k words."""
+        m = max(0, len(hashes) - k + 1)
+        start = np.flatnonzero(run[:m] == run[k - 1 :][:m]).astype(np.uint32)
+        prints = total[start + np.uint32(k)]
+        prints -= total[start]
+        prints *= back[start]
+        prints *= self.bases[0]
+        prints += mix(lang + np.uint64(k))[start]
+        prints = mix(prints) & self.mask
+        check = hashes[start] * self.bases[1]
+        for i in range(1, k):
+            check += hashes[start + np.uint32(i)] * self.bases[i + 1]
+        check = (mix(check) >> np.uint64(56)).astype(np.uint8)
+        order = np.argsort(prints, kind="stable")
+        prints, check, start = prints[order], check[order], start[order]
+        del order
+        begin = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])[: len(prints)])
+        size = np.diff(np.append(begin, len(prints)))
+        # Sequences that only share the fingerprint of another one are listed one by one.
+        odd = np.flatnonzero(check != np.repeat(check[begin], size))
+        if len(odd):
+            size = size - np.bincount(np.searchsorted(begin, odd, "right") - 1, minlength=len(begin))
+            begin, size = np.append(begin, odd), np.append(size, np.ones(len(odd), np.int64))
+        return prints[begin], size.astype(np.uint32), check[begin], start[begin], np.full(len(begin), k, np.uint8)
+
     def rows(self, hashes: np.ndarray, run: np.ndarray, first: np.ndarray, keys: np.ndarray, langs: np.ndarray) -> Iterator[tuple]:
-        """One packed row per length of sequence and bucket.
+        """One packed row for each bucket.
 
         ``run`` marks pieces of text; document d has the words from ``first[d]`` on.
         """
         n, base = len(hashes), int(self.bases[0])
         powers, back = np.full(n + 1, base, np.uint64), np.full(n + 1, pow(base, -1, 1 << 64), np.uint64)
         powers[0] = back[0] = 1
-        total = np.append(np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(powers)[:-1], dtype=np.uint64))
-        back = np.cumprod(back)
+        total = np.append(np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(powers, out=powers)[:-1], dtype=np.uint64))
+        np.cumprod(back, out=back)
+        del powers
         sizes = np.diff(np.append(first, n))
+        some = np.flatnonzero(sizes)
+        own, at, lang_of = np.unique(langs[some], return_index=True, return_inverse=True)
         lang = np.repeat(langs, sizes)
         # A sequence of no words occurs at every word: it counts the words of a language.
-        some = np.flatnonzero(sizes)
-        own, at = np.unique(langs[some], return_inverse=True)
-        words = np.bincount(at, sizes[some], minlength=len(own)).astype(np.uint32)
-        place = first[some][np.unique(at, return_index=True)[1]]
-        yield from self._dealt(0, mix(own ^ self.bases[-1]), words, np.zeros(len(own), np.uint8), place, first, keys)
-        for k in range(1, self.longest + 1):
-            m = max(0, n - k + 1)
-            start = np.flatnonzero(run[:m] == run[k - 1 :][:m])
-            value = (total[start + k] - total[start]) * back[start]
-            prints = mix(value * self.bases[0] + mix(lang[start] + np.uint64(k))) & self.mask
-            check = np.zeros(len(start), np.uint64)
-            for i in range(k):
-                check += hashes[start + i] * self.bases[i + 1]
-            check = (mix(check) >> np.uint64(56)).astype(np.uint8)
-            order = np.argsort(prints, kind="stable")
-            prints, check, start = prints[order], check[order], start[order]
-            begin = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])[: len(prints)])
-            size = np.diff(np.append(begin, len(prints)))
-            # Sequences that only share the fingerprint of another one are listed one by one.
-            odd = np.flatnonzero(check != np.repeat(check[begin], size))
-            if len(odd):
-                size = size - np.bincount(np.searchsorted(begin, odd, "right") - 1, minlength=len(begin))
-                begin, size = np.append(begin, odd), np.append(size, np.ones(len(odd), np.int64))
-                again = np.argsort(prints[begin], kind="stable")
-                begin, size = begin[again], size[again]
-            yield from self._dealt(k, prints[begin], size.astype(np.uint32), check[begin], start[begin], first, keys)
-
-    def _dealt(self, k: int, prints, count, check, place, first, keys) -> Iterator[tuple]:
-        order = np.argsort(prints, kind="stable") if k == 0 else slice(None)
-        prints, count, check, place = prints[order], count[order], check[order], place[order]
+        found = [(mix(own ^ self.bases[-1]), np.bincount(lang_of, sizes[some]).astype(np.uint32), np.zeros(len(own), np.uint8),
+                  first[some][at].astype(np.uint32), np.zeros(len(own), np.uint8))]
+        found += [self._distinct(k, hashes, run, lang, total, back) for k in range(1, self.longest + 1)]
+        del total, back, lang
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+        del found
+        order = np.argsort(columns[0], kind="stable")
+        prints, count, check, place, words = (c[order] for c in columns)
         bucket = ((prints >> np.uint64(32)) * np.uint64(self.buckets)) >> np.uint64(32)
-        edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
-        for low, upto in zip(edges, np.append(edges[1:], len(bucket)), strict=True):
-            own = place[low:upto]
-            doc = np.unique(np.searchsorted(first, own, "right") - 1)
-            steps = np.diff(prints[low:upto], prepend=np.uint64(0))
-            packed = _pack(steps, count[low:upto], check[low:upto], own.astype(np.uint32), first[doc].astype(np.uint32), keys[doc])
-            yield int(bucket[low]), k, len(own), len(doc), packed
+        edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        for low, high in itertools.pairwise([*edges.tolist(), len(bucket)]):
+            part = slice(low, high)
+            doc = np.unique(np.searchsorted(first, place[part], "right") - 1)
+            packed = _pack(np.diff(prints[part], prepend=np.uint64(0)), count[part], check[part], place[part], words[part], first[doc].astype(np.uint32), keys[doc])
+            yield int(bucket[low]), high - low, len(doc), packed
 
 
 def _counted(longest: int, buckets: int, run: int, bits: int, block_words: int):
@@ -143,8 +150,8 @@ def _counted(longest: int, buckets: int, run: int, bits: int, block_words: int):
             out = list(counter.rows(*(np.concatenate(c) for c in zip(*held, strict=True))))
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*out, strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()), strict=True)],
-                names=["bucket", "words", "size", "n_docs", "packed"])
+                zip(*out, strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)],
+                names=["bucket", "size", "n_docs", "packed"])
 
         for batch in batches:
             for piece in pieces(batch):
@@ -166,30 +173,32 @@ def _frequent(least: int):
     """Adds up one bucket and gives two occurrences of every frequent fingerprint."""
 
     def added(bucket: pa.Table) -> pa.Table:
-        out = []
-        for k in sorted(set(bucket.column("words").to_pylist())):
-            parts = []
-            for row in bucket.to_pylist():
-                if row["words"] != k:
-                    continue
-                size, docs = row["size"], row["n_docs"]
-                steps, count, check, place, first, keys = _unpack(
-                    row["packed"], (np.uint64, size), (np.uint32, size), (np.uint8, size), (np.uint32, size), (np.uint32, docs), (np.uint64, docs))
-                doc = np.searchsorted(first, place, "right") - 1
-                parts.append((np.cumsum(steps, dtype=np.uint64), count, check, place - first[doc], keys[doc]))
-            prints, count, check, at, key = (np.concatenate(c) for c in zip(*parts, strict=True))
-            order = np.argsort(prints, kind="stable")
-            prints, check = prints[order], check[order]
-            begin = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
-            total = np.add.reduceat(count[order].astype(np.int64), begin)
-            mixed = np.minimum.reduceat(check, begin) != np.maximum.reduceat(check, begin)
-            end = np.append(begin[1:], len(prints)) - 1
-            often = total >= (least if k else 1)
-            for occurrence in (begin[often], end[often & (end > begin)]):
-                own = order[occurrence]
-                which = np.searchsorted(begin, occurrence, "right") - 1
-                out.append((prints[occurrence].view(np.int64), np.full(len(own), k, np.int32), total[which], mixed[which], key[own].view(np.int64), at[own].astype(np.int64)))
-        return pa.table([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], names=["print", "words", "n", "mixed", "key", "at"])
+        parts, docs = [], []
+        for i, (size, n_docs, packed) in enumerate(zip(*(bucket.column(c).to_pylist() for c in ("size", "n_docs", "packed")), strict=True)):
+            steps, *rest, first, keys = _unpack(packed, (np.uint64, size), (np.uint32, size), (np.uint8, size), (np.uint32, size),
+                                                (np.uint8, size), (np.uint32, n_docs), (np.uint64, n_docs))
+            parts.append((np.cumsum(steps, dtype=np.uint64), *rest, np.full(size, i, np.uint32)))
+            docs.append((first, keys))
+        prints, count, check, place, words, block = (np.concatenate(c) for c in zip(*parts, strict=True))
+        del parts
+        order = np.argsort(prints, kind="stable")
+        prints = prints[order]
+        begin = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
+        end = np.append(begin[1:], len(prints)) - 1
+        total = np.add.reduceat(count[order].astype(np.int64), begin)
+        check = check[order]
+        mixed = np.minimum.reduceat(check, begin) != np.maximum.reduceat(check, begin)
+        often = (total >= least) | (words[order[begin]] == 0)
+        # Of each frequent fingerprint the first occurrence, and the last one if another block has it.
+        which = np.concatenate([np.flatnonzero(often), np.flatnonzero(often & (end > begin))])
+        own = order[np.concatenate([begin[often], end[often & (end > begin)]])]
+        key, at = np.zeros(len(own), np.uint64), np.zeros(len(own), np.int64)
+        for i, (first, keys) in enumerate(docs):
+            here = np.flatnonzero(block[own] == i)
+            doc = np.searchsorted(first, place[own[here]], "right") - 1
+            key[here], at[here] = keys[doc], place[own[here]] - first[doc]
+        return pa.table({"print": prints[begin[which]].view(np.int64), "words": words[own].astype(np.int32), "n": total[which],
+                         "mixed": mixed[which], "key": key.view(np.int64), "at": at})
 
     return added
 
