@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.grid import on_grid
 from ..functions.timeofday import at_time_of_day, ceil_to_multiple, time_of_day
-from ..market import Frequency, parse_frequency, slice_bounds
+from ..market import AFTERNOON_CLOSE, AFTERNOON_OPEN, MORNING_CLOSE, MORNING_OPEN, Frequency, parse_frequency, slice_bounds
 from .cleaning import executed_trades
 
 BAR_COLUMNS = ["symbol", "date", "bar_time", "open", "high", "low", "close", "vol", "amt",
@@ -204,6 +204,22 @@ def session_slice(bars: DataFrame, name: str = "all_day", freq: Frequency | str
     return df
 
 
+def clamped_m10(tod: Column) -> Column:
+    """Ten-minute slot (time of day) for any time of day, on the grid or not.
+
+    The first slot at or after it; times inside the lunch break go to 11:30 and times
+    after 15:00 to 15:00.
+    """
+    step = parse_frequency("10m").micros
+    return (
+        F.when(tod <= MORNING_OPEN + step, F.lit(MORNING_OPEN + step))
+        .when((tod > MORNING_CLOSE) & (tod < AFTERNOON_OPEN), F.lit(MORNING_CLOSE))
+        .when((tod >= AFTERNOON_OPEN) & (tod <= AFTERNOON_OPEN + step), F.lit(AFTERNOON_OPEN + step))
+        .when(tod > AFTERNOON_CLOSE, F.lit(AFTERNOON_CLOSE))
+        .otherwise(ceil_to_multiple(tod, step))
+    )
+
+
 def relabel_m10(df: DataFrame, bar_col: str = "bar_time", out_col: str = "m10_time") -> DataFrame:
     """Map an on-grid 1/5/10-minute label to the first 10-minute slot at or after it."""
     m10 = ceil_to_multiple(bar_time_of_day(df, bar_col), parse_frequency("10m").micros)

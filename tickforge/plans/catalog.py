@@ -179,9 +179,11 @@ def snapshot_bars(spark, root):
 BAR_FREQUENCIES = {"M1": "1m", "M5": "5m", "M10": "10m"}
 
 
-def _store_bars(built: dict[str, DataFrame], store: str) -> None:
-    parts = [bars.select(F.lit(tag).alias("freq"), "*") for tag, bars in built.items()]
-    write_partitioned(reduce(DataFrame.unionByName, parts), store, ["freq", "date"], sort_cols=["symbol", "bar_time"])
+def _store_bars(built: dict[str, DataFrame], store: str) -> DataFrame:
+    """Write bars of several frequencies; the whole store read back."""
+    parts = reduce(DataFrame.unionByName, [bars.select(F.lit(tag).alias("freq"), "*") for tag, bars in built.items()])
+    write_partitioned(parts, store, ["freq", "date"], sort_cols=["symbol", "bar_time"])
+    return read_store(parts.sparkSession, store, parts.schema)
 
 
 def _after_stored(bars: DataFrame, stored: DataFrame, tag: str, dates: list) -> DataFrame:
@@ -192,12 +194,12 @@ def _after_stored(bars: DataFrame, stored: DataFrame, tag: str, dates: list) ->
     return B.prev_close_return(both).where(F.col("date").isin(dates)).select(*bars.columns)
 
 
-def store_trade_bars(ticks: DataFrame, store: str, dates: list | None = None) -> None:
+def store_trade_bars(ticks: DataFrame, store: str, dates: list | None = None) -> DataFrame:
     """Store 1-, 5- and 10-minute bars of cleaned trade ticks under ``store``, by freq and date.
 
     With ``dates`` only those are read and replaced. The first bar of a day takes its
     previous close from the store, so dates can be run again, or one after the other, in
-    order. A stopped run is repeated as it was.
+    order. A stopped run is repeated as it was. Returns the stored bars.
     """
     spark = ticks.sparkSession
     if dates is not None:
@@ -208,30 +210,31 @@ def store_trade_bars(ticks: DataFrame, store: str, dates: list | None = None) ->
     if dates is not None and exists(spark, store):
         stored = read_store(spark, store)
         built = {tag: materialize(_after_stored(bars, stored, tag, dates)) for tag, bars in built.items()}
-    _store_bars(built, store)
+    return _store_bars(built, store)
 
 
-def store_snapshot_bars(snaps: DataFrame, store: str, dates: list | None = None) -> None:
-    """Store 1-, 5- and 10-minute bars of cleaned snapshots; with ``dates`` only those are replaced."""
+def store_snapshot_bars(snaps: DataFrame, store: str, dates: list | None = None) -> DataFrame:
+    """Store 1-, 5- and 10-minute bars of cleaned snapshots; with ``dates`` only those are replaced.
+
+    Returns the stored bars.
+    """
     if dates is not None:
         snaps = snaps.where(F.col("date").isin([as_date(d) for d in dates]))
     m1 = materialize(B.snapshot_parts(snaps, "1m"))
     parts = {tag: m1 if tag == "M1" else B.snapshot_parts_rollup(m1, freq) for tag, freq in BAR_FREQUENCIES.items()}
-    _store_bars({tag: B.snapshot_bars_of(own) for tag, own in parts.items()}, store)
+    return _store_bars({tag: B.snapshot_bars_of(own) for tag, own in parts.items()}, store)
 
 
 def trade_bar_job(spark, root, store: str | None = None, dates: list | None = None):
     """Clean trade ticks, store their bars (all dates, or those named) and return the store's bars."""
     store = store or new_location(spark, "trade_bars")
-    store_trade_bars(_trades(spark, root), store, dates)
-    return read_store(spark, store).select("freq", *B.BAR_COLUMNS)
+    return store_trade_bars(_trades(spark, root), store, dates).select("freq", *B.BAR_COLUMNS)
 
 
 def snapshot_bar_job(spark, root, store: str | None = None, dates: list | None = None):
     """Clean snapshots, store their bars (all dates, or those named) and return the store's bars."""
     store = store or new_location(spark, "snapshot_bars")
-    store_snapshot_bars(_snapshots(spark, root), store, dates)
-    return read_store(spark, store).select("freq", *B.SNAPSHOT_BAR_COLUMNS)
+    return store_snapshot_bars(_snapshots(spark, root), store, dates).select("freq", *B.SNAPSHOT_BAR_COLUMNS)
 
 
 # ---------------------------------------------------------------- surge factors
@@ -426,7 +429,7 @@ def cancel_factor_job(spark, root):
     factors = cancel_factors(_orders(spark, root), _raw_trades(spark, root), runnable)
     store = new_location(spark, "cancel_factors")
     write_partitioned(factors, store, ["factor_name", "date"], sort_cols=["symbol", "bar_time"])
-    return read_store(spark, store).select(*S.FACTOR_COLUMNS)
+    return read_store(spark, store, factors.schema).select(*S.FACTOR_COLUMNS)
 
 
 def cancel_factor_day(spark, root, date=None):
@@ -444,7 +447,7 @@ def cancel_factor_day(spark, root, date=None):
     factors = cancel_factors(orders, trades, runnable)
     store = new_location(spark, "cancel_factors_day")
     write_partitioned(factors, store, ["factor_name", "date"], sort_cols=["symbol", "bar_time"])
-    return read_store(spark, store).select(*S.FACTOR_COLUMNS)
+    return read_store(spark, store, factors.schema).select(*S.FACTOR_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference data and fundamentals
@@ -498,7 +501,7 @@ def fundamentals_daily_job(spark, root):
     )
     store = new_location(spark, "fundamentals")
     write_partitioned(panels, store, ["factor_name", "date"], sort_cols=["symbol"])
-    return read_store(spark, store).select(*S.FACTOR_COLUMNS)
+    return read_store(spark, store, panels.schema).select(*S.FACTOR_COLUMNS)
 
 
 def adjustment_daily_job(spark, root):
@@ -509,7 +512,7 @@ def adjustment_daily_job(spark, root):
     long = wide.unpivot(["symbol", "date"], names, "name", "value")
     store = new_location(spark, "adjustments")
     write_partitioned(long, store, ["name", "date"], sort_cols=["symbol"])
-    back = read_store(spark, store)
+    back = read_store(spark, store, long.schema)
     return back.groupBy("symbol", "date").pivot("name", names).agg(F.first("value")).select("symbol", "date", *names)
 
 

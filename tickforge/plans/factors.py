@@ -42,9 +42,10 @@ from ..operators.surge import (
     surge_volatility,
 )
 from ..sources.store import materialize, read_store, write_partitioned
-from .specs import SurgeSpec, valid_specs
+from .specs import SurgeSpec, spec_table, surge_spec_check, valid_specs
 
 FACTOR_PARTITIONS = ["freq", "category", "factor_name", "date"]
+_STORED = "symbol string, bar_time timestamp_ntz, factor_value double, freq string, category string, factor_name string, date date"
 
 
 def bars_by_frequency(ticks: DataFrame, freqs: set[str], persist: bool = True) -> dict[str, DataFrame]:
@@ -99,12 +100,14 @@ def surge_factors(ticks: DataFrame, specs: list[SurgeSpec], per_day: bool = Fals
     below); otherwise every spec is its own sub-plan.
     """
     if not specs:
-        raise ValueError("no valid surge specs")
+        return ticks.sparkSession.createDataFrame([], "symbol string, date date, bar_time timestamp_ntz, factor_value double, factor_name string")
     bars = bars_by_frequency(ticks, {s.freq for s in specs}, persist)
     # Look-backs in days count dates that have bars; what a single day's run would load counts tick dates.
-    days, bar_days = _tick_dates(ticks), date_index(next(iter(bars.values())).select("date"))
-    if persist:
-        days, bar_days = materialize(days), materialize(bar_days)
+    bar_days = date_index(next(iter(bars.values())).select("date"))
+    bar_days = materialize(bar_days) if persist else bar_days
+    # Only runs that bound their history as single days do need the tick dates, a scan of their own.
+    days = _tick_dates(ticks) if per_day else bar_days
+    days = materialize(days) if persist and per_day else days
 
     def limit_of(spec: SurgeSpec) -> int | None:
         if not per_day:
@@ -255,6 +258,18 @@ def surge_factor_run(ticks: DataFrame, specs: DataFrame) -> DataFrame:
     return surge_factors(ticks, valid_specs(specs))
 
 
+def surge_factor(ticks: DataFrame, **settings) -> DataFrame:
+    """One surge factor from plain settings, such as ``bar_freq="5m", threshold=1.5``.
+
+    The settings are the columns of a configuration table with its defaults. An invalid one
+    raises ``ValueError`` with the reason.
+    """
+    table = spec_table(ticks.sparkSession, [settings])
+    if not (chosen := valid_specs(table)):
+        raise ValueError(surge_spec_check(table).first().reason or f"invalid surge settings: {settings}")
+    return surge_factors(ticks, chosen)
+
+
 def settlement_window(ticks: DataFrame, settlement_dates: list, lookback: int) -> tuple[DataFrame, list]:
     """Ticks from the ``lookback`` tick dates before the first settlement date up to the last one."""
     days = _tick_dates(ticks).collect()
@@ -273,7 +288,7 @@ def surge_factor_day(ticks: DataFrame, specs: DataFrame, settlement_date=None) -
     chosen = valid_specs(specs)
     if settlement_date is None:
         settlement_date = ticks.agg(F.max("date")).first()[0]
-    longest = max(s.lookback_dates for s in chosen)
+    longest = max((s.lookback_dates for s in chosen), default=0)
     window, _ = settlement_window(ticks, [settlement_date], longest)
     out = surge_factors(window, chosen, per_day=True)
     return out.where(F.col("date") == F.lit(settlement_date))
@@ -314,7 +329,7 @@ def read_factor_store(spark: SparkSession, store: str, committed_only: bool = Fa
     With ``committed_only`` only dates recorded in the manifest are returned, so rows
     of a date whose batch stopped part-way stay invisible until it is rewritten.
     """
-    rows = read_store(spark, store).where("symbol is not null").select(*FACTOR_COLUMNS, "freq", "category")
+    rows = read_store(spark, store, _STORED).where("symbol is not null").select(*FACTOR_COLUMNS, "freq", "category")
     if committed_only:
         done = spark.createDataFrame([(d,) for d in sorted(completed_dates(spark, store))], "date date")
         rows = rows.join(F.broadcast(done), "date", "left_semi").select(*FACTOR_COLUMNS, "freq", "category")
@@ -328,7 +343,7 @@ def factor_batch(ticks: DataFrame, specs: DataFrame, settlement_dates: list | No
     loads that date and the L tick dates before it.
     """
     chosen = valid_specs(specs)
-    longest = max(s.lookback_dates for s in chosen)
+    longest = max((s.lookback_dates for s in chosen), default=0)
     if settlement_dates is None:
         window, wanted = ticks, None
     else:

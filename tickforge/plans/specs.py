@@ -12,11 +12,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import STAT_NAMES
 from ..market import FREQ_ALIASES, SLICES, parse_frequency
+from ..sources.tables import SURGE_SPEC_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -166,3 +167,14 @@ def valid_specs(specs: DataFrame) -> list[SurgeSpec]:
         )
         for r in rows
     ]
+
+
+def spec_table(spark: SparkSession, settings: list[dict]) -> DataFrame:
+    """A configuration table from plain settings, numbered from 1; what a setting leaves out takes its default."""
+    names = [c for c in SURGE_SPEC_COLUMNS if c != "spec_id"]
+    for own in settings:
+        if unknown := set(own) - set(names):
+            raise TypeError(f"unknown surge settings: {sorted(unknown)}")
+    rows = [(i, *(None if own.get(c) is None else str(own[c]) for c in names)) for i, own in enumerate(settings, 1)]
+    table = spark.createDataFrame(rows, ", ".join(["spec_id int", *(f"{c} string" for c in names)]))
+    return table.select(*[F.col(c).cast(t).alias(c) for c, t in SURGE_SPEC_COLUMNS.items()])

@@ -6,17 +6,17 @@ stopped while it commits may have replaced some of its partitions and not others
 running it again completes them. Jobs that write in several steps record finished
 steps in a manifest (see :mod:`tickforge.plans.factors`).
 
-Scratch and output folders default to the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), never a machine-local one.
+Scratch and output folders default to the session's shared checkpoint folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class StoreWriteError(RuntimeError):
@@ -24,20 +24,16 @@ class StoreWriteError(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The session's checkpoint folder; where it names none, one in its warehouse is set.
 
-    When the session names none and runs in local mode, a fresh folder is created
-    and set as the checkpoint folder; on a cluster a missing setting is an error.
+    Both are shared by all machines of a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running store jobs")
-    folder = tempfile.mkdtemp(prefix="tickforge-")
-    sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+    if not current:
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch")
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def new_location(spark: SparkSession, name: str) -> str:
@@ -77,9 +73,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
         raise StoreWriteError(f"writing {path} failed: {exc}") from exc
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a partitioned store; partition columns come back as columns."""
-    return spark.read.option("basePath", path).parquet(path)
+def read_store(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a partitioned store; partition columns come back as columns.
+
+    With the ``schema`` of what was written, a store without any row reads as an empty frame.
+    """
+    reader = spark.read.option("basePath", path)
+    return (reader.schema(schema) if schema is not None else reader).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
