@@ -34,7 +34,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of either label that hold each word and each stem."""
+    """Documents of either label that hold each word and each stem; the empty token counts all words."""
     counts = Counter(), Counter()
 
     def rows() -> pa.RecordBatch:
@@ -47,7 +47,9 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            words = set(_WORD.findall((text or "").lower()))
+            found = _WORD.findall((text or "").lower())
+            words = set(found)
+            counts[toxic][""] += len(found)
             counts[toxic].update(words)
             counts[toxic].update({w[:STEM] + "*" for w in words if len(w) > STEM})
             if len(counts[0]) + len(counts[1]) > 500_000:
@@ -61,7 +63,8 @@ def segments(scores: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
     ``scores`` gives the position and score of the tokens that have log-odds; each token
     between them costs COST. Linear in the number of entries.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    # First, last, total before, total after, and the nearest earlier segment that begins lower.
+    found: list[tuple[int, int, float, float, int]] = []
     total, before = 0.0, None
     for at, score in scores:
         total -= COST * (at - before - 1) if before is not None else 0.0
@@ -69,17 +72,14 @@ def segments(scores: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
         low, total = total, total + score
         if score <= 0:
             continue
-        first, high = at, total
-        while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= low:
-                k -= 1
-            if k < 0 or found[k][3] >= high:
-                break
-            first, low = found[k][0], found[k][2]
-            del found[k:]
-        found.append((first, at, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+        first, high, k = at, total, len(found) - 1
+        while k >= 0 and found[k][2] >= low:
+            k = found[k][4]
+        while k >= 0 and found[k][3] < high:
+            first, low, k, end = found[k][0], found[k][2], found[k][4], k
+            del found[end:]
+        found.append((first, at, low, high, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 class ToxicityModel:
@@ -129,14 +129,15 @@ def _logistic(x: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[float, f
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
-    Three quarters of the labelled documents teach tokens, the rest the curve. Of several
-    labels of a document the largest counts; null labels teach nothing. Without toxic or
+    Three quarters of the labelled documents teach tokens, the rest the curve. Repeated rows
+    count each time. Of several labels of a document the largest counts; null labels teach nothing. Without toxic or
     without clean documents every text gets the same low probability.
     """
     own = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     drawn = min(1.0, LABELLED / max(1, own.count()))
     own = own.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(drawn * 1_000_000)).withColumnRenamed("doc_id", "labelled")
-    rows = docs.join(own, F.col("doc_id") == F.col("labelled")).select(
+    # The labels that are drawn number about LABELLED, however large the tables are.
+    rows = docs.join(F.broadcast(own), F.col("doc_id") == F.col("labelled")).select(
         F.col("text").cast("string").alias("text"), "toxic", (F.pmod(F.xxhash64("labelled", F.lit(1)), F.lit(4)) == 0).alias("curve"))
     teach = rows.where("not curve")
     n = {r["toxic"]: r["n"] for r in teach.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -149,14 +150,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     odds = lambda c, total: F.log((F.col(c) + prior) / (total + PRIOR - F.col(c) - prior))
     share = toxic_n / (toxic_n + clean_n)
     part = lambda c, own: F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / ((F.col("clean") + F.col("toxic")) * own))).otherwise(0.0)
-    apart = both.select("token", "clean", (odds("toxic", toxic_n) - odds("clean", clean_n)).alias("odds"),
+    apart = both.where("token <> ''").select("token", "clean", (odds("toxic", toxic_n) - odds("clean", clean_n)).alias("odds"),
                         (2 * (part("toxic", share) + part("clean", 1 - share))).alias("evidence"))
     lexicon = apart.where((F.abs("odds") > 1) & (F.col("evidence") > EVIDENCE)).toPandas()
     if not (lexicon.odds > 0).any():
         return ToxicityModel({}, 1.0)
     odds = dict(zip(lexicon.token, lexicon.odds.astype(float), strict=True))
-    # A document of clean text has a few hundred words: the share of documents bounds that of tokens.
-    model = ToxicityModel(odds, _decay(lexicon.odds.to_numpy(), (lexicon.clean.to_numpy() + 0.5) / (clean_n + 1) / 300))
+    # Toxic tokens seldom repeat in clean texts: documents that hold one stand for its occurrences.
+    words = both.where("token = ''").select("clean").first()
+    model = ToxicityModel(odds, _decay(lexicon.odds.to_numpy(), (lexicon.clean.to_numpy() + 0.5) / max(words.clean if words else 0, clean_n + 1)))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +175,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score, passages) for every row; passages are code-point ranges with their excess over chance.
 
-    Null and empty texts have no passage and the lowest score.
+    Null and empty texts have no passage and the lowest score. Repeated rows stay repeated
+    and score alike, and an empty table gives no rows.
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
