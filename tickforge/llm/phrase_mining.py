@@ -34,7 +34,7 @@ TOP = 2000
 COVERED = 50
 #: Words whose sequences a task counts together, and bytes of text per bucket of fingerprints.
 BLOCK_WORDS = 2_000_000
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 12 << 20
 #: Bits of a fingerprint.
 BITS = 64
 #: Runs with other polynomials before giving up on phrases that still share fingerprints.
@@ -73,6 +73,14 @@ def _unpack(packed: bytes, *columns: tuple[type, int]) -> Iterator[np.ndarray]:
         at += w * n
 
 
+def _joined(parts: list[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
+    """Each column of all parts in one piece; the parts are let go column by column."""
+    columns = [list(c) for c in zip(*parts, strict=True)]
+    parts.clear()
+    while columns:
+        yield np.concatenate(columns.pop(0))
+
+
 class _Counter:
     """Counts the word sequences of one block of documents."""
 
@@ -127,10 +135,12 @@ class _Counter:
                   first[some][at].astype(np.uint32), np.zeros(len(own), np.uint8))]
         found += [self._distinct(k, hashes, run, lang, total, back) for k in range(1, self.longest + 1)]
         del total, back, lang
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-        del found
-        order = np.argsort(columns[0], kind="stable")
-        prints, count, check, place, words = (c[order] for c in columns)
+        columns = _joined(found)
+        prints = next(columns)
+        order = np.argsort(prints, kind="stable")
+        prints = prints[order]
+        count, check, place, words = (c[order] for c in columns)
+        del order
         bucket = ((prints >> np.uint64(32)) * np.uint64(self.buckets)) >> np.uint64(32)
         edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
         for low, high in itertools.pairwise([*edges.tolist(), len(bucket)]):
@@ -179,8 +189,7 @@ def _frequent(least: int):
                                                 (np.uint8, size), (np.uint32, n_docs), (np.uint64, n_docs))
             parts.append((np.cumsum(steps, dtype=np.uint64), *rest, np.full(size, i, np.uint32)))
             docs.append((first, keys))
-        prints, count, check, place, words, block = (np.concatenate(c) for c in zip(*parts, strict=True))
-        del parts
+        prints, count, check, place, words, block = _joined(parts)
         order = np.argsort(prints, kind="stable")
         prints = prints[order]
         begin = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
@@ -233,13 +242,14 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     counted = texts.select("key", "own", "text").mapInArrow(_counted(longest, 1 + size // BUCKET_BYTES, run, BITS, BLOCK_WORDS), _BLOCKS)
     places = counted.groupBy("bucket").applyInArrow(_frequent(least), _PLACES)
-    places = materialize(places.groupBy("key").agg(F.collect_list(F.struct("print", "words", "n", "mixed", "at")).alias("places")))
+    places = places.groupBy("key").agg(F.collect_list(F.struct("print", "words", "n", "mixed", "at")).alias("places"))
     # Copies of a text have one key; they are folded before the shuffle.
     read = texts.groupBy("key").agg(F.first("lang").alias("lang"), F.first("text").alias("text")).join(places, "key")
     phrase = F.struct("lang", "phrase")
-    found = materialize(read.select("lang", "text", "places").mapInArrow(_read, _PHRASES).groupBy("print", "words").agg(
-        F.max("n").alias("n"), F.min(phrase).alias("phrase"), (F.max("mixed") | (F.min(phrase) != F.max(phrase))).alias("shared")))
-    sure = found.where("not shared").select("phrase.lang", "words", "phrase.phrase", "n")
+    found = read.select("lang", "text", "places").mapInArrow(_read, _PHRASES).groupBy("print", "words").agg(
+        F.max("n").alias("n"), F.min(phrase).alias("phrase"), (F.max("mixed") | (F.min(phrase) != F.max(phrase))).alias("shared"))
+    found = materialize(found.select("phrase.lang", "words", "phrase.phrase", "n", "shared"))
+    sure = found.where("not shared").drop("shared")
     if found.where("shared").isEmpty():
         return sure
     if run + 1 == RUNS:
