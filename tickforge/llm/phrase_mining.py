@@ -33,8 +33,10 @@ TOP = 2000
 #: A candidate goes if a longer one around it has this percentage of its occurrences.
 COVERED = 50
 #: Words whose sequences a task counts together, and bytes of text per bucket of fingerprints.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 BUCKET_BYTES = 12 << 20
+#: Ranges of fingerprints that a bucket is added up in.
+RANGES = 8
 #: Bits of a fingerprint.
 BITS = 64
 #: Runs with other polynomials before giving up on phrases that still share fingerprints.
@@ -172,6 +174,7 @@ def _counted(longest: int, buckets: int, run: int, bits: int, block_words: int):
                 n, pieces_n = n + len(words.hash), int(held[-1][1][-1]) + 1
                 if n >= block_words:
                     yield rows()
+                    pa.default_memory_pool().release_unused()
                     n = pieces_n = 0
         if held:
             yield rows()
@@ -182,21 +185,15 @@ def _counted(longest: int, buckets: int, run: int, bits: int, block_words: int):
 def _frequent(least: int):
     """Adds up one bucket and gives two occurrences of every frequent fingerprint."""
 
-    def added(bucket: pa.Table) -> pa.Table:
-        parts, docs = [], []
-        for i, (size, n_docs, packed) in enumerate(zip(*(bucket.column(c).to_pylist() for c in ("size", "n_docs", "packed")), strict=True)):
-            steps, *rest, first, keys = _unpack(packed, (np.uint64, size), (np.uint32, size), (np.uint8, size), (np.uint32, size),
-                                                (np.uint8, size), (np.uint32, n_docs), (np.uint64, n_docs))
-            parts.append((np.cumsum(steps, dtype=np.uint64), *rest, np.full(size, i, np.uint32)))
-            docs.append((first, keys))
+    def summed(parts: list[tuple[np.ndarray, ...]], docs: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
         prints, count, check, place, words, block = _joined(parts)
         order = np.argsort(prints, kind="stable")
         prints = prints[order]
-        begin = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
-        end = np.append(begin[1:], len(prints)) - 1
-        total = np.add.reduceat(count[order].astype(np.int64), begin)
+        begin = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])[: len(prints)])
+        end = np.append(begin[1:], len(prints))[: len(begin)] - 1
+        total = np.add.reduceat(count[order].astype(np.int64), begin) if len(begin) else np.zeros(0, np.int64)
         check = check[order]
-        mixed = np.minimum.reduceat(check, begin) != np.maximum.reduceat(check, begin)
+        mixed = np.minimum.reduceat(check, begin) != np.maximum.reduceat(check, begin) if len(begin) else np.zeros(0, bool)
         often = (total >= least) | (words[order[begin]] == 0)
         # Of each frequent fingerprint the first occurrence, and the last one if another block has it.
         which = np.concatenate([np.flatnonzero(often), np.flatnonzero(often & (end > begin))])
@@ -209,6 +206,22 @@ def _frequent(least: int):
         return pa.table({"print": prints[begin[which]].view(np.int64), "words": words[own].astype(np.int32), "n": total[which],
                          "mixed": mixed[which], "key": key.view(np.int64), "at": at})
 
+    def added(bucket: pa.Table) -> pa.Table:
+        parts, docs = [], []
+        for size, n_docs, packed in zip(*(bucket.column(c) for c in ("size", "n_docs", "packed")), strict=True):
+            size, n_docs = size.as_py(), n_docs.as_py()
+            steps, *rest, first, keys = _unpack(packed.as_buffer(), (np.uint64, size), (np.uint32, size), (np.uint8, size), (np.uint32, size),
+                                                (np.uint8, size), (np.uint32, n_docs), (np.uint64, n_docs))
+            parts.append((np.cumsum(steps, dtype=np.uint64), *rest, np.full(size, len(docs), np.uint32)))
+            docs.append((first, keys))
+        # Fingerprints are sorted in each part, so the bucket is added up range by range to save memory.
+        low, high = min(int(p[0][0]) for p in parts), max(int(p[0][-1]) for p in parts)
+        edges = np.array([low + (high - low) * i // RANGES for i in range(1, RANGES)], np.uint64)
+        cuts = [[0, *np.searchsorted(p[0], edges).tolist(), len(p[0])] for p in parts]
+        out = [summed([tuple(c[cut[i] : cut[i + 1]] for c in p) for p, cut in zip(parts, cuts, strict=True)], docs) for i in range(RANGES)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_tables(out)
+
     return added
 
 
