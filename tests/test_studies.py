@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickforge.operators.bars import clamped_m10
-from tickforge.operators.evaluation import industry_neutral, rank_correlation
+from tickforge.operators.evaluation import backtest, blend, industry_neutral, rank_correlation
 from tickforge.operators.history import adjusted_history
 from tickforge.operators.orders import order_outcomes
 from tickforge.plans import catalog, studies
@@ -158,3 +158,27 @@ def test_jobs_on_empty_tables_return_their_columns(spark, tmp_path):
         assert out.columns and out.collect() == [], job.__name__
     none = spark.createDataFrame([], schema_of(SURGE_SPEC_COLUMNS))
     assert surge_factor_run(catalog._trades(spark, data_dir("sf0.001")), none).count() == 0
+
+
+def test_backtest_follows_groups_from_day_to_day(spark):
+    values = {1: [5, 1, 1, 4], 2: [1, 2, 3, 4], 3: [4, 3, 2]}
+    rets = {1: [0.1, 0.2, 0.3, 0.4], 2: [0.5, -0.5, 0.0, 0.1], 3: [0.2, 0.4, -1.0]}
+    rows = [("f", dt.date(2024, 3, d), s, float(v), r) for d in values for s, v, r in zip("abcd", values[d], rets[d])]
+    pairs = spark.createDataFrame(rows, "factor_name string, date date, symbol string, factor_value double, ret double")
+    got = {(r.date.day, r.quantile): (r.n_stocks, r.ret, r.turnover, r.cum_ret) for r in backtest(pairs, 2).collect()}
+    # Groups: b, c | d, a, then a, b | c, d, then c | b, a.
+    assert got == {(1, 1): (2, 0.25, None, 0.25), (1, 2): (2, 0.25, None, 0.25), (2, 1): (2, 0.0, 0.5, 0.25), (2, 2): (2, 0.05, 0.5, 0.3125),
+                   (3, 1): (1, -1.0, 1.0, -1.0), (3, 2): (2, 0.3, 1.0, 0.70625)}
+
+
+def test_blend_weighs_factors_by_earlier_dates_only(spark):
+    day = lambda d: dt.date(2024, 3, d)
+    rows = [(s, day(d), f, v) for d in (1, 2, 3) for f, vs in (("f", (1.0, 2.0, 2.0)), ("g", (3.0, 1.0, float("nan")))) for s, v in zip("abc", vs)]
+    factors = spark.createDataFrame(rows + [("x", day(3), "f", 9.0)], "symbol string, date date, factor_name string, factor_value double")
+    universe = spark.createDataFrame([(s, day(d), s != "x", "i") for d in (1, 2, 3) for s in "abcx"], "ticker string, date date, in_univ boolean, industry string")
+    ic = spark.createDataFrame([("f", day(1), 0.2), ("f", day(2), 0.4), ("f", day(3), 9.0), ("g", day(1), None), ("g", day(2), -0.6)], "factor_name string, date date, rank_ic double")
+    got = {(r.symbol, r.date.day): (r.n_factors, r.forecast) for r in blend(factors, universe, ic).collect()}
+    f = {"a": -1 / 3, "b": 1 / 6, "c": 1 / 6}
+    assert got == {(s, 2): (1, pytest.approx(0.2 * f[s], abs=1e-9)) for s in "abc"} | {
+        ("a", 3): (2, pytest.approx(0.3 * f["a"] - 0.6 * 0.25, abs=1e-9)), ("b", 3): (2, pytest.approx(0.3 * f["b"] + 0.6 * 0.25, abs=1e-9)),
+        ("c", 3): (1, pytest.approx(0.3 * f["c"], abs=1e-9))}

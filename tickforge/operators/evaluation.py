@@ -62,3 +62,40 @@ def industry_neutral(factors: DataFrame, universe: DataFrame) -> DataFrame:
     return kept.withColumn("residual", residual).withColumn("spread", spread).select(
         "symbol", "date", "factor_name", "industry", "factor_value", "residual",
         F.when(F.col("spread") > 0, F.col("residual") / F.col("spread")).alias("score"))
+
+
+def backtest(pairs: DataFrame, groups: int = 5) -> DataFrame:
+    """Next-day returns and turnover of equal groups of stocks by factor value.
+
+    ``pairs`` are those of :func:`next_day_pairs`. Ties of values rounded to 10 decimals go by
+    symbol. ``turnover`` is the share of stocks that were not in the same group on the
+    factor's previous date, and null on its first.
+    """
+    day = Window.partitionBy("factor_name", "date")
+    place = F.row_number().over(day.orderBy(F.round("factor_value", 10) + F.lit(0.0), "symbol"))
+    dates = pairs.select("factor_name", "date").distinct()
+    dates = dates.withColumn("previous", F.lag("date").over(Window.partitionBy("factor_name").orderBy("date")))
+    dealt = pairs.withColumn("quantile", F.ceil(F.lit(groups) * place / F.count("*").over(day)).cast("int")).join(dates, ["factor_name", "date"])
+    own = Window.partitionBy("factor_name", "symbol").orderBy("date")
+    stayed = (F.lag("date").over(own) == F.col("previous")) & (F.lag("quantile").over(own) == F.col("quantile"))
+    moved = F.when(F.col("previous").isNotNull(), F.when(stayed, 0.0).otherwise(1.0))
+    rows = dealt.withColumn("moved", moved).groupBy("factor_name", "date", "quantile").agg(
+        F.count("*").alias("n_stocks"), F.avg("ret").alias("ret"), F.avg("moved").alias("turnover"))
+    so_far = Window.partitionBy("factor_name", "quantile").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("cum_ret", F.round(F.product(F.col("ret") + 1).over(so_far) - 1, 10)).withColumn("ret", F.round("ret", 10))
+
+
+def blend(factors: DataFrame, universe: DataFrame, daily_ic: DataFrame) -> DataFrame:
+    """One forecast per symbol and date: centred ranks weighted by each factor's mean past correlation.
+
+    ``daily_ic`` (factor_name, date, rank_ic) counts only on earlier dates than the forecast's.
+    Factors without a past take no part.
+    """
+    by = ["factor_name", "date"]
+    kept = factors.where(known("factor_value")).join(universe_members(universe), ["symbol", "date"], "left_semi")
+    n = F.count("*").over(Window.partitionBy(*by))
+    placed = kept.select("symbol", *by, ((average_rank("factor_value", by) - (n + 1) / 2) / n).alias("place"))
+    past = Window.partitionBy("factor_name").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    weights = kept.select(*by).distinct().join(daily_ic, by, "full").select(*by, F.avg("rank_ic").over(past).alias("weight")).where("weight is not null")
+    return placed.join(weights, by).groupBy("symbol", "date").agg(
+        F.count("*").alias("n_factors"), F.round(F.sum(F.col("weight") * F.col("place")), 10).alias("forecast"))

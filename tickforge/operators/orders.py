@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeofday import at_time_of_day, time_of_day
@@ -58,3 +58,30 @@ def trade_imbalance(trade_ticks: DataFrame) -> DataFrame:
         F.coalesce(F.sum("qty"), F.lit(0)).alias("vol"), volume(F.col("bn") > F.col("an")).alias("buy_vol"), volume(F.col("an") > F.col("bn")).alias("sell_vol"))
     return slots.select("symbol", "date", at_time_of_day(F.col("date"), F.col("slot")).alias("bar_time"), "vol", "buy_vol", "sell_vol",
                         F.try_divide((F.col("buy_vol") - F.col("sell_vol")).cast("double"), F.col("buy_vol") + F.col("sell_vol")).alias("imbalance"))
+
+
+def order_slippage(order_msgs: DataFrame, trade_ticks: DataFrame) -> DataFrame:
+    """Average fill price of every executed order and side against the last trade before its placement.
+
+    Fills with a price that is not finite and positive are left out everywhere. A positive
+    ``slippage_bps`` is a cost. Placements and fills meet in one aggregation by order; the
+    arrival price is carried along the trades of the stock and day.
+    """
+    trades = executed_trades(trade_ticks).where((F.col("px") > 0) & (F.col("px") < float("inf")))
+    placed = order_msgs.where((F.col("exchange") != "SH") | (F.col("ty") != SH_ORDER_CANCEL)).select(*ORDER_KEYS, F.col("xts").alias("placed_at"))
+    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.col(number).alias("order_no")) for side, number in (("buy", "bn"), ("sell", "an"))]))
+    fills = trades.select("exchange", "date", "inst_id", "ch", "qty", (F.col("px") * F.col("qty")).alias("value"), sides.alias("of")).select("*", "of.*").drop("of")
+    events = placed.unionByName(fills, allowMissingColumns=True).where("order_no is not null")
+    of = lambda side: F.struct(F.lit(side).alias("side"), F.sum(F.when(F.col("side") == side, F.col("qty"))).alias("filled_qty"),
+                               F.sum(F.when(F.col("side") == side, F.col("value"))).alias("value"))
+    orders = events.groupBy(*ORDER_KEYS).agg(F.min("placed_at").alias("placed_at"), F.array(of("buy"), of("sell")).alias("sides"))
+    orders = orders.where("placed_at is not null").select(*ORDER_KEYS, "placed_at", F.inline("sides")).where("filled_qty is not null")
+
+    # At equal times orders (without seq) come first, so that only earlier trades count.
+    prices = trades.select("exchange", "date", "inst_id", F.col("xts").alias("at"), "seq", "px")
+    line = orders.withColumn("at", F.col("placed_at")).unionByName(prices, allowMissingColumns=True)
+    before = Window.partitionBy("exchange", "date", "inst_id").orderBy("at", F.asc_nulls_first("seq")).rowsBetween(Window.unboundedPreceding, 0)
+    priced = line.withColumn("arrival_px", F.last("px", True).over(before)).where("side is not null")
+    priced = priced.withColumn("avg_px", F.try_divide("value", "filled_qty"))
+    cost = F.lit(10000) * (F.col("avg_px") / F.col("arrival_px") - 1) * F.when(F.col("side") == "buy", 1).otherwise(-1)
+    return priced.select(*ORDER_KEYS, "side", "placed_at", "filled_qty", "avg_px", "arrival_px", F.round(cost, 4).alias("slippage_bps"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from ..functions.timeofday import time_of_day
 from ..market import DAILY_TIME
+from .cleaning import executed_trades
 
 REQUIRED_FACTOR_COLUMNS = ("symbol", "date", "bar_time", "factor_value", "factor_name")
 DEFAULT_REQUIRED_INPUTS = (("trade", "SH"), ("trade", "SZ"), ("order", "SH"), ("order", "SZ"))
@@ -88,3 +89,27 @@ def partition_audit(feeds: dict[str, DataFrame],
                      for name, (k, e) in zip(inputs, required)])
     runnable = reduce(lambda a, b: a & b, [F.col(name) for name in inputs])
     return dates.select("date", runnable.alias("runnable"), F.inline(each)).select("date", "kind", "exchange", "present", "runnable")
+
+
+def reconcile_feeds(trade_ticks: DataFrame, snap_ticks: DataFrame) -> DataFrame:
+    """Executed volume of every stock and day against its last snapshot.
+
+    Trades up to the snapshot's time are compared with it, later ones are summed apart.
+    ``repeated_qty`` is the volume of trades that repeat an earlier one in all but ``seq``.
+    """
+    keys = ["exchange", "date", "inst_id"]
+    last = snap_ticks.groupBy(*keys).agg(F.max_by(F.struct(F.col("xts").alias("snap_at"), F.col("qty").alias("snap_qty"), F.col("turnover").alias("snap_amt")),
+                                                  F.struct("xts", "seq")).alias("last")).select(*keys, "last.*")
+    content = [c for c in trade_ticks.columns if c != "seq"]
+    # One shuffle by stock and day serves the count of repeats and the join.
+    trades = executed_trades(trade_ticks).repartition(*keys).groupBy(*content).agg(F.count("*").alias("copies"))
+    early = F.col("snap_at").isNull() | (F.col("xts") <= F.col("snap_at"))
+    total = lambda value, rows: F.coalesce(F.sum(F.when(rows, value)), F.lit(0))
+    volume = F.col("qty") * F.col("copies")
+    days = trades.join(last, keys, "full").groupBy(*keys).agg(
+        F.max("snap_qty").alias("snap_qty"), F.max("snap_amt").alias("snap_amt"), total(volume, early).alias("trade_qty"),
+        total(F.col("amt") * F.col("copies"), early).alias("trade_amt"), total(volume, ~early).alias("later_qty"),
+        total(volume - F.col("qty"), early).alias("repeated_qty"), F.count("copies").alias("trades"), F.count("snap_at").alias("snaps"))
+    status = (F.when(F.col("snaps") == 0, "no_snapshots").when(F.col("trades") == 0, "no_trades")
+              .when(F.col("trade_qty") == F.col("snap_qty"), "match").when(F.col("trade_qty") < F.col("snap_qty"), "short").otherwise("over"))
+    return days.withColumn("status", status).drop("trades", "snaps")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..market import SLICES
-from ..operators.evaluation import industry_neutral, next_day_pairs, rank_correlation
+from ..operators.evaluation import backtest, blend, industry_neutral, next_day_pairs, rank_correlation
 from ..operators.fundamentals import security_master
 from ..operators.history import HISTORY_COLUMNS, adjusted_history
-from ..operators.orders import order_outcomes, trade_imbalance
+from ..operators.orders import order_outcomes, order_slippage, trade_imbalance
+from ..operators.quality import reconcile_feeds
 from ..sources.store import materialize, new_location, read_store, write_partitioned
 from ..sources.tables import as_date, read_table, table_path
 from ..sources.ticks import scan_trades
@@ -70,10 +71,35 @@ def adjusted_history_job(spark: SparkSession, root: str, start=None, end=None, s
     return read_store(spark, store, rows.schema).select(*HISTORY_COLUMNS)
 
 
+def _factor_pairs(spark: SparkSession, root: str, factors: DataFrame) -> DataFrame:
+    return next_day_pairs(factors, materialize(_history(spark, root).select("symbol", "date", "ret")), read_table(spark, root, "univ_daily"))
+
+
 def factor_ic_job(spark: SparkSession, root: str) -> DataFrame:
     """Rank correlation of every configured daily surge factor with the next day's returns."""
-    pairs = next_day_pairs(_daily_factors(spark, root), materialize(_history(spark, root).select("symbol", "date", "ret")), read_table(spark, root, "univ_daily"))
-    return rank_correlation(pairs, "factor_value", "ret", ["factor_name", "date"])
+    return rank_correlation(_factor_pairs(spark, root, _daily_factors(spark, root)), "factor_value", "ret", ["factor_name", "date"])
+
+
+def factor_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Returns and turnover of five groups of stocks by every configured daily surge factor."""
+    return backtest(materialize(_factor_pairs(spark, root, _daily_factors(spark, root))))
+
+
+def factor_blend_job(spark: SparkSession, root: str) -> DataFrame:
+    """One forecast per stock and day from all configured daily surge factors, without look-ahead."""
+    factors = materialize(_daily_factors(spark, root))
+    daily_ic = rank_correlation(_factor_pairs(spark, root, factors), "factor_value", "ret", ["factor_name", "date"])
+    return blend(factors, read_table(spark, root, "univ_daily"), daily_ic)
+
+
+def feed_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Executed volume against the day's last snapshot, to find missing or repeated trades."""
+    return reconcile_feeds(read_table(spark, root, "trade_ticks"), read_table(spark, root, "snap_ticks"))
+
+
+def order_slippage_job(spark: SparkSession, root: str) -> DataFrame:
+    """What every executed order cost against the last price before it was placed."""
+    return order_slippage(read_table(spark, root, "order_msgs"), read_table(spark, root, "trade_ticks"))
 
 
 def factor_neutral_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -47,4 +47,47 @@ SELECT symbol, date, {_at('date', 'slot')}, CAST(vol AS BIGINT), CAST(buy AS BIG
 FROM summed
 """
 
-STUDIES_SQL = {"order_outcome_job": ORDER_OUTCOME_JOB, "trade_imbalance_job": TRADE_IMBALANCE_JOB}
+FEED_RECONCILE_JOB = """
+WITH trade AS (
+    SELECT *, row_number() OVER (PARTITION BY exchange, date, inst_id, xts, px, qty, amt, flag, ch, an, bn ORDER BY seq) > 1 AS again
+    FROM trade_ticks WHERE flag <> 52
+), snap AS (
+    SELECT exchange, date, inst_id, xts AS snap_at, qty AS snap_qty, turnover AS snap_amt FROM snap_ticks
+    QUALIFY row_number() OVER (PARTITION BY exchange, date, inst_id ORDER BY xts DESC, seq DESC) = 1
+), day AS (
+    SELECT exchange, date, inst_id, any_value(snap_qty) AS snap_qty, any_value(snap_amt) AS snap_amt, count(t.seq) AS trades, count(snap_at) AS snaps,
+        coalesce(sum(t.qty) FILTER (snap_at IS NULL OR xts <= snap_at), 0) AS trade_qty,
+        coalesce(sum(t.amt) FILTER (snap_at IS NULL OR xts <= snap_at), 0) AS trade_amt,
+        coalesce(sum(t.qty) FILTER (xts > snap_at), 0) AS later_qty,
+        coalesce(sum(t.qty) FILTER (again AND (snap_at IS NULL OR xts <= snap_at)), 0) AS repeated_qty
+    FROM trade t FULL JOIN snap USING (exchange, date, inst_id) GROUP BY ALL
+)
+SELECT exchange, date, inst_id, snap_qty, snap_amt, CAST(trade_qty AS BIGINT), trade_amt, CAST(later_qty AS BIGINT), CAST(repeated_qty AS BIGINT),
+    CASE WHEN snaps = 0 THEN 'no_snapshots' WHEN trades = 0 THEN 'no_trades' WHEN trade_qty = snap_qty THEN 'match' WHEN trade_qty < snap_qty THEN 'short' ELSE 'over' END
+FROM day
+"""
+
+ORDER_SLIPPAGE_JOB = """
+WITH trade AS (
+    SELECT * FROM trade_ticks WHERE flag <> 52 AND px > 0 AND isfinite(px)
+), placed AS (
+    SELECT exchange, date, inst_id, ch, order_no, min(xts) AS placed_at
+    FROM order_msgs WHERE exchange <> 'SH' OR ty <> 68 GROUP BY ALL
+), filled AS (
+    SELECT exchange, date, inst_id, ch, order_no, side, sum(qty) AS filled_qty, sum(px * qty) / nullif(sum(qty), 0) AS avg_px
+    FROM (SELECT *, bn AS order_no, 'buy' AS side FROM trade UNION ALL SELECT *, an, 'sell' FROM trade) GROUP BY ALL
+), last_price AS (
+    SELECT exchange, date, inst_id, xts, arg_max(px, seq) AS arrival_px FROM trade GROUP BY ALL
+)
+SELECT p.exchange, p.date, p.inst_id, p.ch, p.order_no, side, placed_at, CAST(filled_qty AS BIGINT), avg_px, arrival_px,
+    round(10000 * (avg_px / arrival_px - 1) * CASE side WHEN 'buy' THEN 1 ELSE -1 END, 4)
+FROM placed p JOIN filled USING (exchange, date, inst_id, ch, order_no)
+ASOF LEFT JOIN last_price l ON p.exchange = l.exchange AND p.date = l.date AND p.inst_id = l.inst_id AND p.placed_at > l.xts
+"""
+
+STUDIES_SQL = {
+    "order_outcome_job": ORDER_OUTCOME_JOB,
+    "trade_imbalance_job": TRADE_IMBALANCE_JOB,
+    "feed_reconcile_job": FEED_RECONCILE_JOB,
+    "order_slippage_job": ORDER_SLIPPAGE_JOB,
+}
