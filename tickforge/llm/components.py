@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.sources.store import materialize
+from tickforge.llm.slots import join_summary
+from tickforge.llm.tables import written
 
 
 def _relabel(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -17,14 +18,11 @@ def _relabel(edges: DataFrame, both_ways: bool) -> DataFrame:
     near = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     if both_ways:
         near = near.union(near.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = near.groupBy("u").agg(F.min("v").alias("low")).select(
-        F.col("u").alias("node"), F.least("u", "low").alias("low"))
-    joined = near.join(least, near.u == least.node)
+    joined = join_summary(near, "u", ["v"], {"least": F.min("v")}, "true").withColumn("low", F.least("u", "least"))
     if both_ways:
         moved = joined.where("v > u").select(F.col("v").alias("a"), F.col("low").alias("b"))
     else:
-        moved = joined.select(F.col("v").alias("a"), F.col("low").alias("b")).union(
-            least.select(F.col("node").alias("a"), F.col("low").alias("b")))
+        moved = joined.select(F.explode(F.array("u", "v")).alias("a"), F.col("low").alias("b"))
     return moved.where("a <> b").distinct()
 
 
@@ -32,13 +30,15 @@ def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); a component is its smallest node.
 
     Alternates steps over all and over smaller neighbours until every node hangs
-    directly on the smallest node of its component. A node with very many neighbours
-    is only ever aggregated, never gathered. Null ends and loops are ignored.
+    directly on the smallest node of its component. The edges of a node with very many
+    neighbours are aggregated and joined in many tasks. Null ends and loops are ignored.
     """
-    edges = materialize(edges.select("a", "b").where("a <> b").distinct())
+    edges = written(edges.select("a", "b").where("a <> b").distinct())
     seen = None
+    if edges.isEmpty():
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     while True:
-        edges = materialize(_relabel(_relabel(edges, True), False))
+        edges = written(_relabel(_relabel(edges, True), False))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
