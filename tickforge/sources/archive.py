@@ -69,5 +69,5 @@ def import_ticks(spark: SparkSession, root: str, store: str, dates: Iterable | N
                 parts.append(ticks.select(F.lit(kind).alias("kind"), "exchange", "date", F.col("seq").alias("row_no"), *values))
     if parts:
         write_partitioned(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), store, ["kind", "exchange", "date"],
-                          sort_cols=["row_no"], spread_cols=["inst_id"])
+                          sort_cols=["row_no"], shuffle=False)
     return missing
