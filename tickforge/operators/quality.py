@@ -15,6 +15,9 @@ from .cleaning import executed_trades
 REQUIRED_FACTOR_COLUMNS = ("symbol", "date", "bar_time", "factor_value", "factor_name")
 DEFAULT_REQUIRED_INPUTS = (("trade", "SH"), ("trade", "SZ"), ("order", "SH"), ("order", "SZ"))
 
+#: Trades that one task compares for repeats, which takes it some 400 MB of memory.
+TRADES_PER_TASK = 500_000
+
 
 class FactorFormatError(ValueError):
     """A factor table lacks a required column or has a non-timestamp bar_time."""
@@ -101,8 +104,9 @@ def reconcile_feeds(trade_ticks: DataFrame, snap_ticks: DataFrame) -> DataFrame:
     last = snap_ticks.groupBy(*keys).agg(F.max_by(F.struct(F.col("xts").alias("snap_at"), F.col("qty").alias("snap_qty"), F.col("turnover").alias("snap_amt")),
                                                   F.struct("xts", "seq")).alias("last")).select(*keys, "last.*")
     content = [c for c in trade_ticks.columns if c != "seq"]
-    # One shuffle by stock and day serves the count of repeats and the join.
-    trades = executed_trades(trade_ticks).repartition(*keys).groupBy(*content).agg(F.count("*").alias("copies"))
+    # One shuffle by stock and day serves the count of repeats and the join. Its tasks grow in number, not in size.
+    tasks = max(trade_ticks.sparkSession.sparkContext.defaultParallelism, trade_ticks.count() // TRADES_PER_TASK + 1)
+    trades = executed_trades(trade_ticks).repartition(tasks, *keys).groupBy(*content).agg(F.count("*").alias("copies"))
     early = F.col("snap_at").isNull() | (F.col("xts") <= F.col("snap_at"))
     total = lambda value, rows: F.coalesce(F.sum(F.when(rows, value)), F.lit(0))
     volume = F.col("qty") * F.col("copies")
