@@ -3,6 +3,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+from tickforge.llm import bpe
 from tickforge.llm.bpe import Encoder, round_trip, vocabulary_path
 from tickforge.llm.packing import pack_documents, plan_sequences
 
@@ -51,3 +52,20 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert own.decode(ids) == text
     assert round_trip(odd_documents(spark), path).count() == 10
     assert os.path.isfile(path)
+
+
+def test_ids_stay_the_same_when_the_stores_of_words_are_full(monkeypatch):
+    texts = [f"the harbour {i % 7} wakes x{i}y\n{i * i} gulls" for i in range(600)]
+    expected = Encoder(vocabulary_path()).encode(texts)
+    monkeypatch.setattr(bpe, "CACHE", 50)
+    own = Encoder(vocabulary_path())
+    assert [own.encode([t])[0] for t in texts] == expected
+    assert len(own.cache) <= 50 and len(own.older) <= 50
+
+
+def test_a_worker_stores_the_ids_of_few_words(monkeypatch):
+    monkeypatch.setattr(Encoder, "words", lambda self, words: [b""] * len(words))
+    own = Encoder(vocabulary_path())
+    for low in range(0, 1_100_000, 50_000):
+        own.encode([" ".join(map(str, range(low, low + 50_000)))])
+    assert len(own.cache) + len(getattr(own, "older", ())) <= 600_000

@@ -1,12 +1,13 @@
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tickforge.llm.arrays import mix
-from tickforge.llm.language_id import keep_known_languages, learn_profiles, predict_language
+from tickforge.llm.language_id import _summed, keep_known_languages, learn_profiles, predict_language
 from tickforge.llm.language_model import _answer_pairs, _count_pairs, _packed, _unpacked, discounts, score_documents
 from tickforge.llm.toxicity import COST, learn_toxicity, score_toxicity, segments
 
@@ -33,6 +34,26 @@ def test_language_of_unseen_texts(spark):
     assert keep_known_languages(spark, train.limit(0), "").count() == 0
 
 
+def test_learning_languages_takes_little_memory():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=3000)) for _ in range(340)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * 340})
+    tracemalloc.start()
+    sums = next(_summed(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sums.num_rows == 1 and peak < 60e6
+
+
+def test_stage_names_the_languages_that_prediction_finds(spark):
+    train = documents(spark, texts_of("en", 30, 1)).union(documents(spark, texts_of("de", 30, 2), "de"))
+    new = documents(spark, texts_of("en", 700, 3) + texts_of("de", 700, 4) + [None, "12 !", "der"], None).withColumn("doc_id", F.col("doc_id") + 1000)
+    both = train.union(new)
+    expected = {r.doc_id: r.lang_pred for r in predict_language(new, learn_profiles(both)).collect() if r.lang_pred != "und"}
+    kept = keep_known_languages(spark, both, "").where("doc_id >= 1000").collect()
+    assert len(kept) == 1401 and {r.doc_id: r.lang for r in kept} == expected
+
+
 def test_segments_equal_an_exhaustive_search():
     rng = random.Random(6)
     for _ in range(200):

@@ -74,15 +74,15 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offset[0] : offset[-1]], offset - offset[0]
 
 
-def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about PIECE_BYTES of text each."""
+def pieces(batch: pa.RecordBatch, column: str = "text", size: int = PIECE_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text each, and at most ``rows`` rows."""
     if batch.num_rows == 0:
         return
     _, at = raw_bytes(batch.column(column))
     low = 0
     while low < batch.num_rows:
-        high = int(np.searchsorted(at, at[low] + PIECE_BYTES, "right")) - 1
-        high = min(max(high, low + 1), batch.num_rows)
+        high = int(np.searchsorted(at, at[low] + size, "right")) - 1
+        high = min(max(high, low + 1), batch.num_rows, low + (rows or batch.num_rows))
         yield batch.slice(low, high - low)
         low = high
 

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tickforge.llm.arrays import pieces
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Word forms whose ids a Python worker keeps; the store starts anew when full.
-CACHE = 1_200_000
+#: Word forms in each of the two stores of ids that a Python worker keeps, also between tasks.
+CACHE = 300_000
 
 _NEVER = 1 << 40
 _SECOND = operator.itemgetter(1)
@@ -84,7 +84,9 @@ class Encoder:
         for text, i in self.special.items():
             self.bytes[i] = text.encode()
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        # When the first is full it becomes the second, from which forms in use come back.
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         # A token that merging its own bytes would not give must not be proposed.
         whole = self._check(self.left[256:], self.right[256:], np.arange(256, 256 + len(pairs)))
         for n in np.flatnonzero(~whole) + 256:
@@ -227,8 +229,11 @@ class Encoder:
         known = self.cache
         if new := {form for own in forms for form in own if form not in known}:
             if len(known) + len(new) > CACHE:
-                self.cache = {form: known[form] for own in forms for form in own if form in known}
-            self._learn(new)
+                self.older, self.cache = known, {}
+                new = {form for own in forms for form in own}
+            back = {form: self.older[form] for form in new if form in self.older}
+            self.cache.update(back)
+            self._learn(new - back.keys())
         known = self.cache
         out = [b"".join([known[form] for form in own]) for own in forms]
         for i, own in parts.items():

@@ -21,6 +21,9 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 #: Trigram vectors held at once.
 BLOCK = 4096
+#: Bytes of text, and texts, that are worked on at once. Both bound the memory: a letter takes
+#: about a hundred bytes on the way, and each text has a count of every trigram held.
+PIECE_BYTES, PIECE_TEXTS = 1 << 19, 256
 #: How sharply differences of cosines turn into a probability.
 SHARPNESS = 25.0
 
@@ -74,7 +77,7 @@ def _bundles(group: np.ndarray, number: np.ndarray, letters: np.ndarray, groups:
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        for piece in pieces(batch):
+        for piece in pieces(batch, size=PIECE_BYTES, rows=PIECE_TEXTS):
             names, codes = np.unique(np.array(piece.column("lang").to_pylist(), object), return_inverse=True)
             text, number, letters = _trigrams(piece.column("text").to_pylist())
             for name, vector in zip(names, _bundles(codes[text], number, letters, len(names)), strict=True):
@@ -99,6 +102,30 @@ def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
     return profiles
 
 
+def _table(profiles: dict[str, np.ndarray]) -> tuple[list[str], np.ndarray]:
+    """The languages by name, and their profiles as rows."""
+    names = sorted(profiles)
+    return names, np.array([profiles[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
+
+
+def _judged(texts: list[str | None], names: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and cosine of each text."""
+    own, number, letters = _trigrams(texts)
+    bundles = _bundles(own, number, letters, len(texts))
+    size = np.linalg.norm(bundles, axis=1)
+    lettered = np.zeros(len(texts), bool)
+    lettered[own[(letters != _SPACE).any(axis=1)[number]]] = True
+    found = lettered & (len(names) > 0)
+    pred, score, cosine = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
+    if found.any():
+        near = (bundles[found] @ table.T) / np.maximum(size[found], 1e-9)[:, None]
+        best = near.argmax(axis=1)
+        pred[found] = np.array(names, object)[best]
+        cosine[found] = near.max(axis=1)
+        score[found] = 1 / np.exp(SHARPNESS * (near - near.max(axis=1)[:, None])).sum(axis=1)
+    return pred, score, cosine
+
+
 def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: Column | str = "text", key: str = "doc_id") -> DataFrame:
     """(key, lang_pred, score, cosine) for every row of ``docs``.
 
@@ -106,26 +133,12 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: Col
     that is null or has no letter, or any text when nothing was learned, is ``und`` with
     score 0. Equal cosines go to the first name.
     """
-    names = sorted(profiles)
-    table = np.array([profiles[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
+    names, table = _table(profiles)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
-                texts = piece.column("text").to_pylist()
-                own, number, letters = _trigrams(texts)
-                bundles = _bundles(own, number, letters, len(texts))
-                size = np.linalg.norm(bundles, axis=1)
-                lettered = np.zeros(len(texts), bool)
-                lettered[own[(letters != _SPACE).any(axis=1)[number]]] = True
-                found = lettered & (len(names) > 0)
-                pred, score, cosine = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
-                if found.any():
-                    near = (bundles[found] @ table.T) / np.maximum(size[found], 1e-9)[:, None]
-                    best = near.argmax(axis=1)
-                    pred[found] = np.array(names, object)[best]
-                    cosine[found] = near.max(axis=1)
-                    score[found] = 1 / np.exp(SHARPNESS * (near - near.max(axis=1)[:, None])).sum(axis=1)
+            for piece in pieces(batch, size=PIECE_BYTES, rows=PIECE_TEXTS):
+                pred, score, cosine = _judged(piece.column("text").to_pylist(), names, table)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(key), pa.array(pred, pa.string()), pa.array(score), pa.array(cosine)], names=[key, "lang_pred", "score", "cosine"])
 
@@ -133,6 +146,20 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: Col
     return source.mapInArrow(predict, f"{key} {docs.schema[key].dataType.simpleString()}, lang_pred string, score double, cosine double")
 
 
+def language_name(text: Column, profiles: dict[str, np.ndarray]) -> Column:
+    """The language that ``predict_language`` finds, as a column: only the text goes to Python, not the rest of the row."""
+    names, table = _table(profiles)
+
+    def name(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+            found = [_judged(piece.column("text").to_pylist(), names, table)[0] for piece in pieces(batch, size=PIECE_BYTES, rows=PIECE_TEXTS)]
+            yield pa.array([x for own in found for x in own], pa.string())
+
+    # Filters on the column would otherwise work it out a second time.
+    return F.arrow_udf(name, "string").asNondeterministic()(text.cast("string"))
+
+
 def language_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predict the language of every document; a third of them (by checksum of doc_id) teaches nothing."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
@@ -148,8 +175,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """
     profiles = learn_profiles(docs)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    packed = docs.select(row.alias("row"), F.col("text").alias("text"))
-    names = predict_language(packed, profiles, key="row")
+    names = docs.select(row.alias("row"), language_name(F.col("text"), profiles).alias("lang_pred"))
     kept = names.where(F.col("lang_pred") != UNKNOWN)
     return kept.select(*[
         F.coalesce(F.col("row.lang"), F.col("lang_pred")).alias("lang") if c == "lang" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
