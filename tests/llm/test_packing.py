@@ -1,4 +1,5 @@
 import os
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -7,7 +8,7 @@ from tickforge.llm import bpe
 from tickforge.llm.bpe import Encoder, round_trip, vocabulary_path
 from tickforge.llm.packing import pack_documents, plan_sequences
 
-from .frames import odd_documents
+from .frames import documents, odd_documents
 
 
 def test_every_token_lies_in_one_piece(spark):
@@ -69,3 +70,26 @@ def test_a_worker_stores_the_ids_of_few_words(monkeypatch):
     for low in range(0, 1_100_000, 50_000):
         own.encode([" ".join(map(str, range(low, low + 50_000)))])
     assert len(own.cache) + len(getattr(own, "older", ())) <= 600_000
+
+
+def test_merging_whole_texts_gives_the_same_ids_and_stores_no_words():
+    own, library = Encoder(vocabulary_path()), Tokenizer.from_file(vocabulary_path())
+    rng = np.random.default_rng(7)
+    texts = ["", " ", "a  <|endoftext|> \n<|endoftext|><|endoftext|>b", "don't we'll", "a" * 3000, "\0 a\0b", "é́ 😀 日本語 ½", "a\r\nb\x85 q\n\n"]
+    texts += ["".join(rng.choice(list("etaoin shrdlu\n\t'.!19é日\x1c\xa0<|>"), rng.integers(0, 60))) for _ in range(2000)]
+    for text, true in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(own.merge_text(text), "<u4").tolist() == true.ids, text
+    assert not own.cache and not own.older
+    gap = "a" + " " * 3_000_000 + "b"
+    assert own.merge_text(gap) == own.encode([gap])[0]
+
+
+def test_pieces_carry_the_checksum_of_their_ids(spark):
+    texts = ["The harbour wakes. " * 40, None, "", "gulls <|endoftext|> argue", "x9 \n\n é日本語 " * 30]
+    library = Tokenizer.from_file(vocabulary_path())
+    ids = [np.array([*library.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for t in texts]
+    rows = pack_documents(documents(spark, texts), vocabulary_path(), 64).collect()
+    assert len(rows) == sum(-(-len(x) // 64) for x in ids)
+    for r in rows:
+        own = ids[r.doc_id]
+        assert (r.doc_tokens, r.ids_crc32) == (len(own), zlib.crc32(own[r.start : r.start + r.length].tobytes()))

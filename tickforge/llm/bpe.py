@@ -4,10 +4,14 @@ Greedy longest match proposes tokens for a word. They are exactly the tokens tha
 would give if every adjacent pair is compatible: no merge across their border comes before
 the merges that build them. All new pairs are checked at once; only words with a failing
 pair are merged step by step.
+
+Jobs that need the ids for a moment only can have each text merged by ``tiktoken`` instead:
+the ids are the same, and no word is stored.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import heapq
 import itertools
@@ -20,6 +24,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +38,8 @@ _NEVER = 1 << 40
 _SECOND = operator.itemgetter(1)
 
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same words, without going back over what letters, digits and signs have matched.
+_SPLIT_ONCE = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 #: White space, besides the space and the line end, and the marker of the quick cut.
 _RARE = "\0\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _DOUBLE = ["  ", " \n", "\n ", "\n\n"]
@@ -241,6 +248,25 @@ class Encoder:
                 np.array([self.special[p]], "<u4").tobytes() if p in self.special else self.encode([p])[0] for p in own if p)
         return out
 
+    @functools.cached_property
+    def merger(self) -> tiktoken.Encoding:
+        """The vocabulary for ``tiktoken``, with tokens numbered by the merge that makes them."""
+        return tiktoken.Encoding(VOCABULARY, pat_str=_SPLIT_ONCE, mergeable_ranks=self.token, special_tokens={})
+
+    def merge_text(self, text: str) -> bytes:
+        """The ids that ``encode`` gives for one whole text, merged anew and without storing its words.
+
+        It takes about half the time where many words are new.
+        """
+        if any(x in text for x in self.special):
+            return b"".join(
+                np.array([self.special[p]], "<u4").tobytes() if p in self.special else self.merge_text(p)
+                for p in self.cut_special.split(text) if p)
+        try:
+            return self.id[self.merger.encode_to_numpy(text)].astype("<u4").tobytes()
+        except ValueError:  # a run of white space too long for the library's split
+            return self.encode([text])[0]
+
     def decode(self, ids: bytes) -> str:
         """The text of ids as ``encode`` returns them; bytes that are no UTF-8 become replacement characters."""
         table = self.bytes

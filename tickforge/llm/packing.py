@@ -122,9 +122,8 @@ def cut_documents(docs: DataFrame, path: str, window: int = WINDOW) -> DataFrame
         for batch in batches:
             for piece in pieces(batch):
                 rows = []
-                texts = [t or "" for t in piece.column("text").to_pylist()]
-                for row, ids in enumerate(bpe.encode(texts)):
-                    ids += end
+                for row, text in enumerate(piece.column("text").to_pylist()):
+                    ids = bpe.merge_text(text or "") + end
                     for at in range(0, len(ids), 4 * window):
                         own = ids[at : at + 4 * window]
                         length = len(own) // 4
